@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dcflow.operators import cleaning, facts, fulfillment
+from dcflow.operators import cleaning, facts, fulfillment, promotions
 from dcflow.plans.pipeline import clean_tables, processed
 from dcflow.sources.tables import read_raw
 
@@ -146,3 +146,66 @@ def delivery_hours_quantiles_approx(spark: SparkSession, data_dir: str) -> DataF
 
 def dc_daily_fulfillment(spark: SparkSession, data_dir: str) -> DataFrame:
     return fulfillment.dc_daily_fulfillment(processed(spark, data_dir).order_line_with_inventory)
+
+
+# ---- promotions -------------------------------------------------------------
+
+
+def _promo(spark: SparkSession, data_dir: str) -> DataFrame:
+    return promotions.promo_lines(clean_order_lines(spark, data_dir))
+
+
+def promo_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _select(_promo(spark, data_dir), promotions.PROMO_LINE_COLUMNS)
+
+
+def reconcile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return promotions.reconcile_summary(_promo(spark, data_dir))
+
+
+def reconcile_bad_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    return promotions.reconcile_bad_ratio(_promo(spark, data_dir))
+
+
+def discount_pearson(spark: SparkSession, data_dir: str) -> DataFrame:
+    return promotions.discount_pearson(_promo(spark, data_dir))
+
+
+def discount_spearman(spark: SparkSession, data_dir: str) -> DataFrame:
+    return promotions.discount_spearman(_promo(spark, data_dir))
+
+
+def discount_bin_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return promotions.discount_bin_summary(_promo(spark, data_dir))
+
+
+def promoted_bin_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return promotions.promoted_bin_summary(_promo(spark, data_dir))
+
+
+def discount_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return promotions.discount_frequency(_promo(spark, data_dir))
+
+
+def discount_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    return promotions.discount_amount(_promo(spark, data_dir))
+
+
+def discount_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return promotions.discount_overview(_promo(spark, data_dir))
+
+
+def seller_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return promotions.seller_summary(_promo(spark, data_dir))
+
+
+def seller_discount_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return promotions.seller_discount_usage(_promo(spark, data_dir))
+
+
+def seller_discount_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    return promotions.seller_discount_amount(_promo(spark, data_dir))
+
+
+def seller_discount_pivots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return promotions.seller_discount_pivots(_promo(spark, data_dir))
