@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dcflow.operators import cleaning, facts, fulfillment, promotions
+from dcflow.operators import cleaning, facts, fulfillment, model, promotions
 from dcflow.plans.pipeline import clean_tables, processed
 from dcflow.sources.tables import read_raw
 
@@ -209,3 +209,59 @@ def seller_discount_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seller_discount_pivots(spark: SparkSession, data_dir: str) -> DataFrame:
     return promotions.seller_discount_pivots(_promo(spark, data_dir))
+
+
+# ---- delivery-time model ----------------------------------------------------
+
+_MODELS: dict[tuple[str, str, str], model.RidgeModel] = {}
+
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return processed(spark, data_dir).order_line_with_inventory
+
+
+def _sample(spark: SparkSession, data_dir: str, preset: model.Preset = model.ANALYSIS) -> DataFrame:
+    return model.modeling_sample(_lines(spark, data_dir), preset)
+
+
+def fitted_model(spark: SparkSession, data_dir: str, preset: model.Preset = model.ANALYSIS) -> model.RidgeModel:
+    """Fit once per application and input folder; the fit is a pure function of the data."""
+    key = (spark.sparkContext.applicationId, data_dir, preset.name)
+    if key not in _MODELS:
+        _MODELS[key] = model.fit(_sample(spark, data_dir, preset), preset)
+    return _MODELS[key]
+
+
+def modeling_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _sample(spark, data_dir)
+
+
+def target_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model.target_profile(_lines(spark, data_dir), _sample(spark, data_dir))
+
+
+def delivery_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model.evaluation(_sample(spark, data_dir), fitted_model(spark, data_dir))
+
+
+def policy_delivery_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    sample = _sample(spark, data_dir, model.POLICY)
+    fit = fitted_model(spark, data_dir, model.POLICY)
+    return model.evaluation(sample, fit)
+
+
+def ridge_alpha_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model.alpha_search(spark, fitted_model(spark, data_dir))
+
+
+def coefficient_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model.coefficient_report(spark, fitted_model(spark, data_dir))
+
+
+def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model.residual_histogram(_sample(spark, data_dir), fitted_model(spark, data_dir))
+
+
+def score_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = processed(spark, data_dir)
+    return model.score_candidates(p.assignment_candidates, _sample(spark, data_dir), fitted_model(spark, data_dir))
