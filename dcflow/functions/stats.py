@@ -20,6 +20,7 @@ import math
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 # Buckets per key group for running totals; each window task then sorts about
 # 1/BUCKETS of its group's distinct values.
@@ -131,7 +132,7 @@ def median(df: DataFrame, keys: list[str], value: str, name: str = "median") ->
     return exact_quantiles(df, keys, value, {name: 0.5})
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def normal_upper_tail(z: pd.Series) -> pd.Series:
     """P(Z > z) for a standard normal Z, via the complementary error function."""
     return z.map(lambda v: float("nan") if pd.isna(v) else 0.5 * math.erfc(v / math.sqrt(2.0)))
@@ -254,3 +255,75 @@ def join_one_row(left: DataFrame, right: DataFrame) -> DataFrame:
 
 def safe_ratio(num: Column, den: Column) -> Column:
     return F.when(den != 0, num / den)
+
+
+def _hash_order(id_col: str) -> Column:
+    """A uniform numeric order for rows of a tie group (by id, reproducible)."""
+    return F.xxhash64(F.col(id_col)).cast("double")
+
+
+def take_first(df: DataFrame, keys: list[str], value: str, k: Column, id_col: str) -> DataFrame:
+    """Rows of each key group that come first in (value, hash(id), id) order, ``k`` per group.
+
+    ``k`` is a column of ``df`` (constant within a group) or a literal. Groups
+    are first reduced to one row per distinct value, so a tie group of any
+    size is split evenly by hash instead of sorting in one task.
+    """
+    # The input is read several times below; materialize it once so nested
+    # calls do not multiply the plan.
+    df = df.withColumn("_tf_k", k).checkpoint(eager=True)
+    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_tf_cnt"), F.first("_tf_k").alias("_tf_k"))
+    cum = cumulative_before(counts, keys, value, "_tf_cnt")
+    takes = cum.select(*keys, value, "_tf_cnt", F.least(F.greatest(F.col("_tf_k") - F.col("_before"), F.lit(0)), F.col("_tf_cnt")).alias("_tf_m"))
+    tagged = df.drop("_tf_k").join(takes, [*keys, value])
+    full = tagged.where(F.col("_tf_m") == F.col("_tf_cnt"))
+    part = tagged.where((F.col("_tf_m") > 0) & (F.col("_tf_m") < F.col("_tf_cnt"))).withColumn("_h", _hash_order(id_col))
+    part = cumulative_before(part.withColumn("_one", F.lit(1)), [*keys, value], "_h", "_one", tie_cols=(id_col,))
+    part = part.where(F.col("_before") < F.col("_tf_m")).drop("_h", "_one", "_before")
+    return full.unionByName(part).drop("_tf_cnt", "_tf_m")
+
+
+def take_within_budget(df: DataFrame, value: str, budget: float, id_col: str) -> DataFrame:
+    """Rows in (value, hash(id), id) order while the running sum of ``value`` fits ``budget``.
+
+    Rows with ``value <= 0`` are always taken and widen the budget. Taking the
+    smallest values first maximizes the number of rows taken.
+    """
+    df = df.checkpoint(eager=True)
+    free = df.where(F.col(value) <= 0)
+    gained = free.agg(F.sum(value)).first()[0] or 0.0
+    room = budget - gained
+    pos = df.where(F.col(value) > 0)
+    counts = pos.groupBy(value).agg(F.count(F.lit(1)).alias("_tw_cnt"), F.sum(value).alias("_sum"))
+    cum = cumulative_before(counts, [], value, "_sum")
+    takes = cum.select(
+        value,
+        "_tw_cnt",
+        F.least(
+            F.greatest(F.floor((F.lit(room) - F.col("_before")) / F.col(value)), F.lit(0)),
+            F.col("_tw_cnt"),
+        ).cast("long").alias("_tw_m"),
+    ).where(F.col("_tw_m") > 0)
+    chosen = take_first(pos.join(takes.select(value, "_tw_m"), value), [], value, F.col("_tw_m"), id_col).drop("_tw_m")
+    return free.unionByName(chosen)
+
+
+def global_rank(df: DataFrame, order_cols: list[str], name: str) -> DataFrame:
+    """Position 1..n in a total order, without a single-partition window.
+
+    The sort range-partitions the rows; each partition numbers its rows and
+    adds the row count of all earlier partitions (a table of one row per
+    partition).
+    """
+    spark = df.sparkSession
+    ordered = df.orderBy(*order_cols).select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
+    # Materialize once so both passes see the same partitioning.
+    ordered = ordered.checkpoint(eager=True)
+    sizes = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")).collect()
+    offsets, acc = [], 0
+    for r in sorted(sizes, key=lambda r: r["_pid"]):
+        offsets.append((r["_pid"], acc, r["_first"]))
+        acc += r["_n"]
+    off = spark.createDataFrame(offsets, "_pid int, _off long, _first long")
+    out = ordered.join(F.broadcast(off), "_pid")
+    return out.withColumn(name, F.col("_off") + F.col("_mid") - F.col("_first") + 1).drop("_pid", "_mid", "_off", "_first")

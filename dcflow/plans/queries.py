@@ -13,8 +13,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dcflow.operators import cleaning, facts, fulfillment, model, promotions
+from dcflow.operators import assignment, balancing, cleaning, evaluation, facts, fulfillment, model, promotions
 from dcflow.plans.pipeline import clean_tables, processed
+from dcflow.plans.study import Study
 from dcflow.sources.tables import read_raw
 
 
@@ -265,3 +266,136 @@ def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     p = processed(spark, data_dir)
     return model.score_candidates(p.assignment_candidates, _sample(spark, data_dir), fitted_model(spark, data_dir))
+
+
+# ---- warehouse assignment ---------------------------------------------------
+
+
+def _costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return assignment.candidate_costs(processed(spark, data_dir).assignment_candidates)
+
+
+def candidate_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _select(_costs(spark, data_dir), assignment.COST_COLUMNS)
+
+
+def min_cost_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return assignment.min_cost_assignment(_costs(spark, data_dir))
+
+
+def capacitated_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = processed(spark, data_dir)
+    capacity = read_raw(spark, data_dir, "dc_capacity")
+    return assignment.capacitated_assignment(_costs(spark, data_dir), capacity, p.clean.network)
+
+
+def _study(spark: SparkSession, data_dir: str) -> Study:
+    return Study(spark, processed(spark, data_dir), fitted_model(spark, data_dir))
+
+
+def sample_pool(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _study(spark, data_dir).pool
+
+
+def package_complexity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return assignment.package_complexity(processed(spark, data_dir).order_line_with_inventory)
+
+
+def historical_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = processed(spark, data_dir)
+    return assignment.historical_status(p.order_line_with_inventory, p.assignment_candidates)
+
+
+def decision_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _select(_study(spark, data_dir).decision, assignment.DECISION_COLUMNS)
+
+
+def strict_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _study(spark, data_dir).baseline
+
+
+def service_optimum(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _study(spark, data_dir).service
+
+
+def lexicographic_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _study(spark, data_dir).lexicographic
+
+
+def workload_caps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _study(spark, data_dir).caps
+
+
+def overload_relief(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _study(spark, data_dir).relief
+
+
+def workload_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _study(spark, data_dir).workload
+
+
+def policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _study(spark, data_dir).comparison
+
+
+def policy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _study(spark, data_dir).summary
+
+
+def workload_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _study(spark, data_dir).detail
+
+
+def workload_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _study(spark, data_dir).workload_summary
+
+
+def assignment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.assignment_changes(_study(spark, data_dir).policies())
+
+
+def top_dc_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.top_dc_loads(_study(spark, data_dir).detail)
+
+
+def sample_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = _study(spark, data_dir)
+    return evaluation.sample_summary(s.pool, assignment.selected_dates(s.lines), s.decision, s.baseline, s.status)
+
+
+def baseline_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = _study(spark, data_dir)
+    return evaluation.baseline_status_summary(s.decision, s.status)
+
+
+def lexicographic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = _study(spark, data_dir)
+    return evaluation.lexicographic_summary(s.service, s.lexicographic, assignment.LEXICOGRAPHIC_TOLERANCE_HOURS)
+
+
+def workload_policy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = _study(spark, data_dir)
+    return evaluation.workload_policy_summary(
+        s.relief, s.workload, balancing.WORKLOAD_GAMMA, balancing.WORKLOAD_FLOOR, balancing.WORKLOAD_TOLERANCE_HOURS
+    )
+
+
+def candidate_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _study(spark, data_dir).spread
+
+
+def baseline_optimality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _study(spark, data_dir).optimality
+
+
+def local_remote_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _study(spark, data_dir).tradeoff
+
+
+def remote_switch_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.remote_switch_histogram(_study(spark, data_dir).tradeoff)
+
+
+def policy_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = _study(spark, data_dir)
+    return evaluation.policy_diagnostics(s.decision, s.baseline, s.optimality, s.spread, s.tradeoff, s.workload_summary, s.summary)
