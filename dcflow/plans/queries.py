@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dcflow.operators import assignment, balancing, cleaning, evaluation, facts, fulfillment, model, promotions
+from dcflow.operators import assignment, balancing, cleaning, evaluation, facts, fulfillment, model, packages, promotions
 from dcflow.plans.pipeline import clean_tables, processed
 from dcflow.plans.study import Study
 from dcflow.sources.tables import read_raw
@@ -98,6 +98,22 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [facts.table_profile_row(df, n) for n, df in tables.items()])
 
 
+# ---- package-level studies ----------------------------------------------------
+
+
+def package_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = clean_tables(spark, data_dir)
+    return packages.package_master(c.orders, c.users, c.skus, c.inventory, c.network, c.delivery)
+
+
+def stock_availability_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    return packages.stock_availability_effect(package_master(spark, data_dir))
+
+
+def post_ship_comparisons(spark: SparkSession, data_dir: str) -> DataFrame:
+    return packages.post_ship_comparisons(package_master(spark, data_dir))
+
+
 # ---- fulfillment ------------------------------------------------------------
 
 
