@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from dcflow.sources.sinks import materialize
+
 # Buckets per key group for running totals; each window task then sorts about
 # 1/BUCKETS of its group's distinct values.
 BUCKETS = 16384
@@ -271,7 +273,7 @@ def take_first(df: DataFrame, keys: list[str], value: str, k: Column, id_col: st
     """
     # The input is read several times below; materialize it once so nested
     # calls do not multiply the plan.
-    df = df.withColumn("_tf_k", k).checkpoint(eager=True)
+    df = materialize(df.withColumn("_tf_k", k))
     counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_tf_cnt"), F.first("_tf_k").alias("_tf_k"))
     cum = cumulative_before(counts, keys, value, "_tf_cnt")
     takes = cum.select(*keys, value, "_tf_cnt", F.least(F.greatest(F.col("_tf_k") - F.col("_before"), F.lit(0)), F.col("_tf_cnt")).alias("_tf_m"))
@@ -289,7 +291,7 @@ def take_within_budget(df: DataFrame, value: str, budget: float, id_col: str) ->
     Rows with ``value <= 0`` are always taken and widen the budget. Taking the
     smallest values first maximizes the number of rows taken.
     """
-    df = df.checkpoint(eager=True)
+    df = materialize(df)
     free = df.where(F.col(value) <= 0)
     gained = free.agg(F.sum(value)).first()[0] or 0.0
     room = budget - gained
@@ -317,8 +319,8 @@ def global_rank(df: DataFrame, order_cols: list[str], name: str) -> DataFrame:
     """
     spark = df.sparkSession
     ordered = df.orderBy(*order_cols).select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
-    # Materialize once so both passes see the same partitioning.
-    ordered = ordered.checkpoint(eager=True)
+    # Materialize once so both passes see the same partition ids and row ids.
+    ordered = materialize(ordered)
     sizes = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")).collect()
     offsets, acc = [], 0
     for r in sorted(sizes, key=lambda r: r["_pid"]):

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from dcflow.functions.stats import join_one_row, take_first, take_within_budget
 from dcflow.operators.assignment import ASSIGNMENT_COLUMNS
+from dcflow.sources.sinks import materialize
 
 WORKLOAD_GAMMA = 0.10
 WORKLOAD_FLOOR = 10.0
@@ -106,7 +107,7 @@ def overload_relief(
     """Stage A: cut total load above the caps, total hours within T + tolerance."""
     spark = decision.sparkSession
     cap = _caps(caps)
-    assignment = service.select(*ASSIGNMENT_COLUMNS).checkpoint(eager=True)
+    assignment = materialize(service.select(*ASSIGNMENT_COLUMNS))
     budget = float(tolerance)
     for _ in range(max_rounds):
         loads = _loads(assignment, cap)
@@ -117,12 +118,12 @@ def overload_relief(
         moves = _moves(assignment, decision, _limits(spark, out, "_out"), _limits(spark, room, "_in"))
         moves = take_first(moves, ["_from"], "_extra", F.col("_out"), "order_line_id")
         moves = take_first(moves, ["candidate_dc"], "_extra", F.col("_in"), "order_line_id")
-        moves = take_within_budget(moves, "_extra", budget, "order_line_id").checkpoint(eager=True)
+        moves = materialize(take_within_budget(moves, "_extra", budget, "order_line_id"))
         spent = moves.agg(F.sum("_extra")).first()[0]
         if spent is None:
             break
         budget -= float(spent)
-        assignment = _apply(assignment, moves).checkpoint(eager=True)
+        assignment = materialize(_apply(assignment, moves))
     loads = _loads(assignment, cap)
     totals = assignment.agg(F.sum("predicted_hours_to_delivery").alias("total_hours")).withColumn(
         "total_overload", F.lit(overload_of(loads, cap))
@@ -139,7 +140,7 @@ def workload_policy(decision: DataFrame, caps: DataFrame, relief: DataFrame, max
     """
     spark = decision.sparkSession
     cap = _caps(caps)
-    assignment = relief.select(*ASSIGNMENT_COLUMNS).checkpoint(eager=True)
+    assignment = materialize(relief.select(*ASSIGNMENT_COLUMNS))
     for _ in range(max_rounds):
         loads = _loads(assignment, cap)
         room = {dc: math.floor(c - loads.get(dc, 0)) for dc, c in cap.items() if math.floor(c - loads.get(dc, 0)) >= 1}
@@ -148,10 +149,10 @@ def workload_policy(decision: DataFrame, caps: DataFrame, relief: DataFrame, max
         every = {dc: 0.0 for dc in loads}
         moves = _moves(assignment, decision, _limits(spark, every, "_out"), _limits(spark, room, "_in"))
         moves = moves.where(F.col("_extra") < 0)
-        moves = take_first(moves, ["candidate_dc"], "_extra", F.col("_in"), "order_line_id").checkpoint(eager=True)
+        moves = materialize(take_first(moves, ["candidate_dc"], "_extra", F.col("_in"), "order_line_id"))
         if moves.isEmpty():
             break
-        assignment = _apply(assignment, moves).checkpoint(eager=True)
+        assignment = materialize(_apply(assignment, moves))
     loads = _loads(assignment, cap)
     totals = assignment.agg(F.sum("predicted_hours_to_delivery").alias("total_hours")).withColumn(
         "total_overload", F.lit(overload_of(loads, cap))

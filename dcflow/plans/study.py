@@ -1,6 +1,6 @@
 """The warehouse-assignment study as one lazily built object.
 
-Scored candidates and the decision set are materialized once (checkpointed to
+Scored candidates and the decision set are materialized once (written to
 the shared folder); the policies and every evaluation read from them.
 """
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dcflow.operators import assignment, balancing, evaluation, model
 from dcflow.plans.pipeline import Processed
+from dcflow.sources.sinks import materialize
 
 
 class Study:
@@ -34,15 +35,15 @@ class Study:
         if self._scored is not None:
             return self._scored
         df = model.score_candidates(self.p.assignment_candidates, self.sample, self.fitted)
-        return df.checkpoint(eager=True)
+        return materialize(df)
 
     @cached_property
     def status(self) -> DataFrame:
-        return assignment.historical_status(self.lines, self.p.assignment_candidates).checkpoint(eager=True)
+        return materialize(assignment.historical_status(self.lines, self.p.assignment_candidates))
 
     @cached_property
     def decision(self) -> DataFrame:
-        return assignment.decision_candidates(self.scored, self.status).checkpoint(eager=True)
+        return materialize(assignment.decision_candidates(self.scored, self.status))
 
     @cached_property
     def baseline(self) -> DataFrame:
@@ -50,11 +51,11 @@ class Study:
 
     @cached_property
     def service(self) -> DataFrame:
-        return assignment.service_optimum(self.decision).checkpoint(eager=True)
+        return materialize(assignment.service_optimum(self.decision))
 
     @cached_property
     def lexicographic(self) -> DataFrame:
-        return assignment.lexicographic_policy(self.decision, self.service).checkpoint(eager=True)
+        return materialize(assignment.lexicographic_policy(self.decision, self.service))
 
     @cached_property
     def caps(self) -> DataFrame:
@@ -62,11 +63,11 @@ class Study:
 
     @cached_property
     def relief(self) -> DataFrame:
-        return balancing.overload_relief(self.decision, self.caps, self.service).checkpoint(eager=True)
+        return materialize(balancing.overload_relief(self.decision, self.caps, self.service))
 
     @cached_property
     def workload(self) -> DataFrame:
-        return balancing.workload_policy(self.decision, self.caps, self.relief).checkpoint(eager=True)
+        return materialize(balancing.workload_policy(self.decision, self.caps, self.relief))
 
     def policies(self) -> dict[str, DataFrame]:
         cols = list(assignment.ASSIGNMENT_COLUMNS)

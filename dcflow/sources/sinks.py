@@ -93,3 +93,17 @@ def cut_lineage(df: DataFrame, spark: SparkSession) -> DataFrame:
 def output_rows(spark: SparkSession, counts: list[tuple[str, int]], name_col: str = "output") -> DataFrame:
     """One row per written output with its row count."""
     return spark.createDataFrame(counts, f"{name_col} string, rows bigint").orderBy(F.col(name_col))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to a fresh folder inside the shared folder and read it back.
+
+    This cuts lineage like a reliable checkpoint, and the re-read table carries
+    its real size. Iterative rounds that re-join their own outputs would
+    otherwise carry the optimizer's size estimate of the producing plan into
+    every later join, where it compounds round after round.
+    """
+    spark = df.sparkSession
+    path = new_output_folder(spark, "stage")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
