@@ -67,6 +67,10 @@ def clean_inventory(raw: DataFrame) -> DataFrame:
     return df.dropDuplicates(["date", "dc_id", "sku_id"]).withColumn("inventory_available", F.lit(1).cast("long"))
 
 
+# Region-to-DC membership stated in SQL over the raw ``network`` table.
+CLEAN_NETWORK_SQL = "SELECT DISTINCT region_id, dc_id FROM network"
+
+
 def clean_network(raw: DataFrame) -> DataFrame:
     """Distinct (region, DC) membership pairs."""
     return raw.select("region_id", "dc_id").dropDuplicates(["region_id", "dc_id"])

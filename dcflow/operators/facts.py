@@ -54,6 +54,30 @@ GRAINS = {
 }
 
 
+# The per-order delivery timeline stated in SQL over the raw ``delivery`` table
+# (text trimmed, the tokens '', 'nan' and 'None' read as null), used to check
+# ``delivery_summary`` independently.
+DELIVERY_SUMMARY_SQL = """
+WITH cleaned AS (
+    SELECT
+        CASE WHEN regexp_replace(order_id, '^\\s+|\\s+$', '', 'g') IN ('', 'nan', 'None') THEN NULL
+             ELSE regexp_replace(order_id, '^\\s+|\\s+$', '', 'g') END AS order_id,
+        CASE WHEN regexp_replace(package_id, '^\\s+|\\s+$', '', 'g') IN ('', 'nan', 'None') THEN NULL
+             ELSE regexp_replace(package_id, '^\\s+|\\s+$', '', 'g') END AS package_id,
+        ship_out_time, arr_station_time, arr_time
+    FROM delivery
+)
+SELECT order_id,
+       count(DISTINCT package_id) AS package_count,
+       min(ship_out_time) AS first_ship_out_time,
+       min(arr_station_time) AS first_arr_station_time,
+       max(arr_time) AS final_arrival_time
+FROM cleaned
+WHERE order_id IS NOT NULL
+GROUP BY order_id
+"""
+
+
 def delivery_summary(delivery: DataFrame) -> DataFrame:
     """One timeline row per order: distinct packages, first ship-out and station, last arrival."""
     return (
