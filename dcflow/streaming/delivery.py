@@ -88,6 +88,11 @@ def timeline_from_partials(spark: SparkSession, table: str) -> DataFrame:
         empty = "order_id string, package_count bigint, first_ship_out_time timestamp_ntz, " \
                 "first_arr_station_time timestamp_ntz, final_arrival_time timestamp_ntz"
         return spark.createDataFrame([], empty)
+    return merge_partials(parts)
+
+
+def merge_partials(parts: DataFrame) -> DataFrame:
+    """Per-order timeline from (order, package) partials of any number of batches."""
     return parts.groupBy("order_id").agg(
         F.count_distinct("package_id").cast("long").alias("package_count"),
         F.min("ship_out_time").alias("first_ship_out_time"),
