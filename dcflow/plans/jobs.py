@@ -13,9 +13,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dcflow.operators import cleaning, facts, fulfillment, packages, promotions
+from dcflow.operators import cleaning, facts, fulfillment, model, packages, promotions
 from dcflow.plans import queries as q
 from dcflow.plans.pipeline import Clean, Processed, clean_tables
+from dcflow.plans.study import Study
 from dcflow.sources.sinks import new_output_folder, output_rows, read_table, write_table
 from dcflow.sources.tables import read_raw
 
@@ -124,3 +125,32 @@ def promo_report(spark: SparkSession, data_dir: str) -> DataFrame:
     written = write_outputs(spark, "promo_report", outputs)
     return _counts(spark, {"promo_lines": promo, **written}, "result_name")
 
+
+
+MODEL_OUTPUTS = (
+    "modeling_sample", "target_profile", "ridge_alpha_search", "delivery_time_model",
+    "coefficient_report", "residual_histogram", "score_candidates",
+)
+
+
+def _saved_model(spark: SparkSession, data_dir: str) -> tuple[str, model.RidgeModel]:
+    """Fit the delivery-time model, save it, and load it back for scoring."""
+    path = os.path.join(new_output_folder(spark, "delivery_model"), "model")
+    model.save_model(spark, q.fitted_model(spark, data_dir), path)
+    return path, model.load_model(spark, path)
+
+
+def delivery_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the modeling sample, fit, evaluation, coefficients, residuals and scored
+    candidates; the fitted model is saved beside them for later scoring."""
+    _saved_model(spark, data_dir)
+    outputs = {name: getattr(q, name)(spark, data_dir) for name in MODEL_OUTPUTS}
+    return _counts(spark, write_outputs(spark, "delivery_model_job", outputs), "output")
+
+
+def assignment_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score candidates with the saved model, build the decision set, run the three
+    policies and every evaluation, and write each table."""
+    _, loaded = _saved_model(spark, data_dir)
+    study = Study(spark, q.processed(spark, data_dir), loaded)
+    return _counts(spark, write_outputs(spark, "assignment_study", study.outputs()), "output")
