@@ -56,6 +56,19 @@ def clean_delivery(raw: DataFrame) -> DataFrame:
     return df.select("package_id", "order_id", "type", "ship_out_time", "arr_station_time", "arr_time")
 
 
+# Daily stock rows stated in SQL over the raw ``inventory`` table: distinct
+# (day, DC, trimmed SKU, with '', 'nan' and 'None' as null), each available.
+CLEAN_INVENTORY_SQL = """
+SELECT DISTINCT
+    CAST(date AS DATE) AS date,
+    dc_id,
+    CASE WHEN regexp_replace(sku_id, '^\\s+|\\s+$', '', 'g') IN ('', 'nan', 'None') THEN NULL
+         ELSE regexp_replace(sku_id, '^\\s+|\\s+$', '', 'g') END AS sku_id,
+    1 AS inventory_available
+FROM inventory
+"""
+
+
 def clean_inventory(raw: DataFrame) -> DataFrame:
     """One row per (day, DC, SKU) present, nulls as values; each marked available."""
     df = raw.select(

@@ -96,6 +96,23 @@ def reconcile_summary(promo: DataFrame) -> DataFrame:
     return describe(promo, "discount_reconcile_diff")
 
 
+# Share of lines whose price gap differs from their summed discounts by more
+# than 1e-6, stated in SQL over the raw ``order_lines`` table (missing prices
+# and discounts read as 0).
+RECONCILE_BAD_RATIO_SQL = """
+WITH diffs AS (
+    SELECT (coalesce(original_unit_price, 0) - coalesce(final_unit_price, 0))
+           - (coalesce(direct_discount_per_unit, 0) + coalesce(quantity_discount_per_unit, 0)
+              + coalesce(bundle_discount_per_unit, 0) + coalesce(coupon_discount_per_unit, 0)) AS diff
+    FROM order_lines
+)
+SELECT count(*) FILTER (WHERE abs(diff) > 1e-6) AS bad_lines,
+       count(*) AS total_lines,
+       CASE WHEN count(*) > 0 THEN (count(*) FILTER (WHERE abs(diff) > 1e-6)) / count(*) END AS bad_ratio
+FROM diffs
+"""
+
+
 def reconcile_bad_ratio(promo: DataFrame) -> DataFrame:
     bad = F.count_if(F.abs(F.col("discount_reconcile_diff")) > 1e-6)
     total = F.count(F.lit(1))

@@ -7,8 +7,9 @@ import os
 import duckdb
 import pandas as pd
 
-from dcflow.operators.cleaning import CLEAN_NETWORK_SQL
+from dcflow.operators.cleaning import CLEAN_INVENTORY_SQL, CLEAN_NETWORK_SQL
 from dcflow.operators.facts import DELIVERY_SUMMARY_SQL
+from dcflow.operators.promotions import RECONCILE_BAD_RATIO_SQL
 from dcflow.plans import queries
 
 
@@ -41,3 +42,18 @@ def test_clean_network_matches_sql(spark, data_root):
     sf_dir = os.path.join(data_root, "sf0.01")
     got = queries.clean_network(spark, sf_dir).toPandas()
     _same(got, _duck(sf_dir, CLEAN_NETWORK_SQL), ["region_id", "dc_id"])
+
+
+def test_clean_inventory_matches_sql(spark, data_root):
+    sf_dir = os.path.join(data_root, "sf0.01")
+    got = queries.clean_inventory(spark, sf_dir).toPandas()
+    want = _duck(sf_dir, CLEAN_INVENTORY_SQL)
+    got["date"] = pd.to_datetime(got["date"])
+    want["date"] = pd.to_datetime(want["date"])
+    _same(got.fillna({"sku_id": "", "dc_id": -1}), want.fillna({"sku_id": "", "dc_id": -1}), ["date", "dc_id", "sku_id"])
+
+
+def test_reconcile_bad_ratio_matches_sql(spark, data_root):
+    sf_dir = os.path.join(data_root, "sf0.01")
+    got = queries.reconcile_bad_ratio(spark, sf_dir).toPandas()
+    _same(got, _duck(sf_dir, RECONCILE_BAD_RATIO_SQL), ["bad_lines"])
