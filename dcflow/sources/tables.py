@@ -76,7 +76,7 @@ RAW_TABLES = ("order_lines", "delivery", "inventory", "network", "users", "skus"
 
 
 class SchemaError(ValueError):
-    """A raw table does not meet its declared contract."""
+    """A raw table does not meet its declared schema."""
 
 
 def normalize_columns(df: DataFrame) -> DataFrame:
