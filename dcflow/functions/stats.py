@@ -85,7 +85,8 @@ def exact_quantiles(
     """Quantiles with linear interpolation between order statistics (position p(n-1)).
 
     Returns one row per key group that has values, with one column per name in
-    ``probs``. The median of an even count is the mean of the middle two.
+    ``probs``; rows whose key is null belong to no group. The median of an even
+    count is the mean of the middle two.
     """
     counts = value_counts(df, keys, value)
     cum = cumulative_before(counts, keys, value, "_cnt")
