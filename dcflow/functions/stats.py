@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from dcflow.functions.joins import bounded_broadcast
 from dcflow.sources.sinks import materialize
 
 # Buckets per key group for running totals; each window task then sorts about
@@ -218,7 +219,8 @@ def equal_width_histogram(
         F.when(F.col("_hi0") > F.col("_lo0"), F.col("_lo0")).otherwise(F.col("_lo0") - 0.5).alias("_lo"),
         F.when(F.col("_hi0") > F.col("_lo0"), F.col("_hi0")).otherwise(F.col("_hi0") + 0.5).alias("_hi"),
     ).withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(float(bins)))
-    joined = vals.join(F.broadcast(rng), keys) if keys else vals.join(F.broadcast(rng))
+    # One range row per group: broadcast behind the row-count check.
+    joined = vals.join(bounded_broadcast(rng), keys) if keys else vals.join(F.broadcast(rng))
     b = F.least(F.floor((F.col(value) - F.col("_lo")) / F.col("_w")) + 1, F.lit(bins)).cast("long")
     counts = joined.groupBy(*keys, b.alias("bin")).agg(F.count(F.lit(1)).alias("_c"))
     grid = rng.select(*keys, "_n", "_lo", "_w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin")).withColumn(
