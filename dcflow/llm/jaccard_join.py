@@ -13,18 +13,23 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dcflow.functions.joins import bounded_broadcast
 from dcflow.llm.graph import components
 from dcflow.llm.words import mix, shingles, slices, split_words
 from dcflow.sources.sinks import materialize
 
 # Slots of the table that tells frequent n-grams from rare ones.
 HEAT_BITS = 20
-# Rounds that compare each document with one leader per shared n-gram.
-LEADER_ROUNDS = 3
+# An n-gram that this many classes share is multiplied block by block inside tasks.
+CROWD = 20
+# Most classes, and n-grams, of one block.
+BLOCK_ROWS = 256
+BLOCK_KEYS = 1 << 20
 
 
 def _frequent(docs: DataFrame, n: int) -> np.ndarray:
@@ -88,15 +93,14 @@ def _lists(values: np.ndarray, first: np.ndarray, size: np.ndarray) -> pa.Array:
 def jaccard_components(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame:
     """Link documents whose n-gram sets have a Jaccard similarity of ``percent`` or more.
 
-    Returns ``doc_id``, ``n_shingles`` (size of the set), ``component_id``
-    (smallest doc_id reachable by links, itself included) and ``links`` (number
-    of confirmed comparisons with different texts its class took part in), one
-    row per row of ``docs``. Texts of fewer than ``n`` words are one n-gram;
+    Returns ``doc_id``, ``n_shingles`` (size of the set) and ``component_id``
+    (smallest doc_id reachable by links, itself included), one row per row of
+    ``docs``. Texts of fewer than ``n`` words are one n-gram;
     null, empty and blank texts have none and link with nothing. Equal sets are
-    joined as one class first, so copies never form pairs. Classes are compared
-    with one leader per shared n-gram for a few rounds; after that every pair
-    not yet joined that shares a leading n-gram is compared, so no link that
-    could join two components is lost. Other columns are ignored.
+    joined as one class first, so copies never form pairs. Each class is then
+    compared with one leader per leading n-gram; after that every pair not yet
+    joined that shares a leading n-gram is compared, so no link that could join
+    two components is lost. Other columns are ignored.
     """
     docs = docs.select("doc_id", "text")
     level = docs.sparkSession.sparkContext.broadcast(_frequent(docs, n))
@@ -114,12 +118,23 @@ def jaccard_components(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFr
                 )
 
     sets = materialize(docs.mapInArrow(describe, "doc_id long, n long, h1 long, h2 long, lead array<long>"))
-    classes = sets.where("n > 0").groupBy("n", "h1", "h2").agg(F.min("doc_id").alias("rep"), F.first("lead").alias("lead"))
+    classes = materialize(
+        sets.where("n > 0").groupBy("n", "h1", "h2").agg(F.min("doc_id").alias("rep"), F.first("lead").alias("lead"))
+    )
     postings = classes.select("rep", "n", "h1", F.posexplode("lead").alias("at", "key"))
     shared = postings.groupBy("key").agg(F.min("rep").alias("low"), F.max("rep").alias("high")).where("low < high")
     postings = materialize(postings.join(shared.select("key"), "key"))
 
-    wanted = postings.select(F.col("rep").alias("doc_id"), "h1").distinct()
+    leads = classes.select("rep", "n", "lead")
+
+    def promising(pairs: DataFrame) -> DataFrame:
+        """First block: overlap of the leading columns up to where the shorter lead ends, plus what can follow."""
+        left = leads.select(F.col("rep").alias("a"), F.col("n").alias("n"), F.col("lead").alias("x"))
+        right = leads.select(F.col("rep").alias("b"), F.col("n").alias("m"), F.col("lead").alias("y"))
+        end = F.least(F.element_at("x", -1), F.element_at("y", -1))
+        upto = lambda c: F.size(F.filter(c, lambda k: k <= end))
+        most = F.size(F.array_intersect("x", "y")) + F.least(F.col("n") - upto("x"), F.col("m") - upto("y"))
+        return pairs.join(left, "a").join(right, "b").where((100 + percent) * most >= percent * (F.col("n") + F.col("m"))).select("a", "b")
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,55 +146,88 @@ def jaccard_components(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFr
                 )
                 yield made.filter(same)  # another text may have the same doc_id
 
-    incidence = materialize(
-        docs.join(wanted, "doc_id").select("doc_id", "text", "h1")
-        .mapInArrow(rows, "rep long, keys array<long>").dropDuplicates(["rep"])
-    )
+    def incidence(ids: DataFrame) -> DataFrame:
+        """Whole rows of the matrix for the given classes."""
+        wanted = ids.distinct().join(classes.select("rep", "h1"), "rep").select(F.col("rep").alias("doc_id"), "h1")
+        found = docs.join(bounded_broadcast(materialize(wanted)), "doc_id").select("doc_id", "text", "h1")
+        return materialize(found.mapInArrow(rows, "rep long, keys array<long>")).dropDuplicates(["rep"])
 
     def linked(pairs: DataFrame) -> DataFrame:
-        left = incidence.select(F.col("rep").alias("a"), F.col("keys").alias("x"))
-        right = incidence.select(F.col("rep").alias("b"), F.col("keys").alias("y"))
+        """Second block: the full overlap of the pairs that are left."""
+        pairs = materialize(promising(pairs))
+        whole = incidence(pairs.select(F.explode(F.array("a", "b")).alias("rep")))
+        left = whole.select(F.col("rep").alias("a"), F.col("keys").alias("x"))
+        right = whole.select(F.col("rep").alias("b"), F.col("keys").alias("y"))
         both = F.size(F.array_intersect("x", "y"))
         return pairs.join(left, "a").join(right, "b").where(100 * both >= percent * (F.size("x") + F.size("y") - both)).select("a", "b")
 
     # At most this many n-grams are shared from the first common column on.
     possible = (100 + percent) * F.least(F.expr("n - at"), F.expr("m - j")) >= percent * F.expr("n + m")
 
-    part = postings.select("rep").distinct().withColumn("component", F.col("rep"))
-    links = None
-    for turn in range(LEADER_ROUNDS + 1):
-        placed = postings.join(part, "rep")
-        open_keys = placed.groupBy("key").agg(
-            F.min("component").alias("low"), F.max("component").alias("high"),
-            F.min(F.struct(F.xxhash64("rep", F.lit(turn)).alias("o"), "rep", "n", "at", "component")).alias("to"),
-        ).where("low < high")
-        if turn < LEADER_ROUNDS:
-            other = open_keys.select("key", F.col("to.rep").alias("b"), F.col("to.n").alias("m"), F.col("to.at").alias("j"), F.col("to.component").alias("c"))
-            pairs = placed.join(other, "key").where("component != c")
-        else:
-            left = placed.join(open_keys.select("key"), "key")
-            other = left.select("key", F.col("rep").alias("b"), F.col("n").alias("m"), F.col("at").alias("j"), F.col("component").alias("c"))
-            pairs = left.join(other, "key").where("component < c")
-        pairs = pairs.where(possible).select(F.least("rep", "b").alias("a"), F.greatest("rep", "b").alias("b")).distinct()
-        found = materialize(linked(pairs))
-        if found.isEmpty() and turn < LEADER_ROUNDS:
-            continue
-        links = found if links is None else links.union(found)
-        joined = components(links)
-        part = materialize(
-            postings.select("rep").distinct().join(joined, F.col("rep") == F.col("node"), "left")
-            .select("rep", F.coalesce("component", "rep").alias("component"))
-        )
-    degree = links.select(F.explode(F.array("a", "b")).alias("rep")).groupBy("rep").agg(F.count(F.lit(1)).alias("links"))
-    named = classes.select("n", "h1", "h2", "rep").join(part, "rep", "left").join(degree, "rep", "left")
+    def pairs_of(left: DataFrame, right: DataFrame, apart: str) -> DataFrame:
+        met = left.join(right, "key").where(apart).where(possible)
+        return met.select(F.least("rep", "b").alias("a"), F.greatest("rep", "b").alias("b")).distinct()
+
+    leaders = postings.groupBy("key").agg(F.min(F.struct("rep", "n", "at")).alias("to"))
+    leaders = leaders.select("key", F.col("to.rep").alias("b"), F.col("to.n").alias("m"), F.col("to.at").alias("j"))
+    links = materialize(linked(pairs_of(postings, leaders, "rep != b")))
+
+    placed = postings.join(components(links), F.col("rep") == F.col("node"), "left").withColumn(
+        "component", F.coalesce("component", "rep")
+    ).drop("node")
+    apart = placed.groupBy("key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("crowd"), F.sum("n").alias("mass")
+    ).where("low < high")
+    placed = materialize(placed.join(apart.drop("low", "high"), "key"))
+    few, many = placed.where(F.col("crowd") <= CROWD), placed.where(F.col("crowd") > CROWD)
+    other = few.select("key", F.col("rep").alias("b"), F.col("n").alias("m"), F.col("at").alias("j"), F.col("component").alias("c"))
+    blocks = F.ceil(F.greatest(F.col("crowd") / BLOCK_ROWS, F.col("mass") / BLOCK_KEYS))
+    own = F.pmod(F.xxhash64("rep"), F.col("blocks"))
+    crowds = (
+        many.withColumn("blocks", blocks).withColumn("own", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("rep", "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+        .join(incidence(many.select("rep")), "rep")
+        .groupBy("key", "i", "j")
+        .applyInPandas(_block_product(percent), "a long, b long")
+    )
+    links = links.union(linked(pairs_of(few, other, "component < c"))).union(crowds.distinct())
+    named = classes.select("n", "h1", "h2", "rep").join(components(links), F.col("rep") == F.col("node"), "left")
     return sets.select("doc_id", "n", "h1", "h2").join(named, ["n", "h1", "h2"], "left").select(
-        "doc_id",
-        F.col("n").alias("n_shingles"),
-        F.coalesce("component", "rep", "doc_id").alias("component_id"),
-        F.coalesce("links", F.lit(0)).alias("links"),
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "rep", "doc_id").alias("component_id")
     )
 
 
+def _block_product(percent: int):
+    """Product of a block's incidence rows with themselves, a range of columns at a time."""
+
+    def multiply(block: pd.DataFrame) -> pd.DataFrame:
+        size = block["keys"].map(len).to_numpy()
+        rows = np.repeat(np.arange(len(block)), size)
+        _, columns, uses = np.unique(np.concatenate(block["keys"].to_numpy()), return_inverse=True, return_counts=True)
+        shared = uses[columns] > 1
+        rows, columns = rows[shared], np.unique(columns[shared], return_inverse=True)[1]
+        order = np.argsort(columns, kind="stable")
+        rows, columns = rows[order], columns[order]
+        overlap = np.zeros((len(block), len(block)), np.float32)
+        for start in range(0, int(columns[-1]) + 1 if len(columns) else 0, 4096):
+            lo, hi = np.searchsorted(columns, [start, start + 4096])
+            part = np.zeros((len(block), 4096), np.float32)
+            part[rows[lo:hi], columns[lo:hi] - start] = 1
+            overlap += part @ part.T
+        alike = (100 + percent) * overlap.astype(np.float64) >= percent * (size[:, None] + size[None, :])
+        reps = block["rep"].to_numpy()
+        label = reps.copy()
+        while True:  # smallest class reachable inside the block
+            least = np.where(alike, label[None, :], label[:, None]).min(axis=1)
+            if (least == label).all():
+                break
+            label = least
+        return pd.DataFrame({"a": label, "b": reps})[label != reps]
+
+    return multiply
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of documents whose 3-word shingle sets are 90 % alike."""
     return jaccard_components(spark.read.parquet(f"{data_dir}/documents.parquet"))

@@ -44,7 +44,7 @@ def corpus(sentence):
 def test_components_match_brute_force(documents, sentence):
     rows = corpus(sentence)
     for n, percent in ((3, 90), (5, 80)):
-        found = jaccard_components(documents(rows), n, percent).select("doc_id", "n_shingles", "component_id").collect()
+        found = jaccard_components(documents(rows), n, percent).collect()
         assert len(found) == len(rows)
         assert {tuple(r) for r in found} == brute_force(rows, n, percent)
 
@@ -53,3 +53,15 @@ def test_empty_table_and_blank_rows(documents):
     assert jaccard_components(documents([])).count() == 0
     rows = jaccard_components(documents([None, ""])).collect()
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in rows) == [(0, 0, 0), (1, 0, 1)]
+
+
+def test_crowd_of_near_copies(documents, sentence):
+    words = sentence(60).split()
+    rows = []
+    for k in range(70):  # all share most shingles; which pairs are alike enough depends on the edits
+        copy = list(words)
+        for j in range(k % 4):
+            copy[(7 * k + 11 * j) % 60] = f"edit{k % 9}"
+        rows.append((k, " ".join(copy)))
+    found = jaccard_components(documents(rows)).collect()
+    assert {tuple(r) for r in found} == brute_force(rows, 3, 90)
