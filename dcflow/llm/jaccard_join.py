@@ -186,10 +186,15 @@ def jaccard_components(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFr
     crowds = (
         many.withColumn("blocks", blocks).withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("rep", "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-        .join(incidence(many.select("rep")), "rep")
-        .groupBy("key", "i", "j")
-        .applyInPandas(_block_product(percent), "a long, b long")
+        .select("rep", "component", "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    )
+    crowds = materialize(
+        crowds.join(leads, "rep").groupBy("key", "i", "j")
+        .applyInPandas(_first_product(percent), "key long, i long, j long, rep long")
+    )
+    crowds = (
+        crowds.join(incidence(crowds.select("rep")), "rep").groupBy("key", "i", "j")
+        .applyInPandas(_full_product(percent), "a long, b long")
     )
     links = links.union(linked(pairs_of(few, other, "component < c"))).union(crowds.distinct())
     named = classes.select("n", "h1", "h2", "rep").join(components(links), F.col("rep") == F.col("node"), "left")
@@ -198,27 +203,49 @@ def jaccard_components(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFr
     )
 
 
-def _block_product(percent: int):
-    """Product of a block's incidence rows with themselves, a range of columns at a time."""
+def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """Product of incidence rows with themselves, accumulated over ranges of columns."""
+    rows = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, columns, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = uses[columns] > 1
+    rows, columns = rows[shared], np.unique(columns[shared], return_inverse=True)[1]
+    order = np.argsort(columns, kind="stable")
+    rows, columns = rows[order], columns[order]
+    overlap = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(columns[-1]) + 1 if len(columns) else 0, 4096):
+        lo, hi = np.searchsorted(columns, [start, start + 4096])
+        part = np.zeros((len(sets), 4096), np.float32)
+        part[rows[lo:hi], columns[lo:hi] - start] = 1
+        overlap += part @ part.T
+    return overlap.astype(np.float64)
+
+
+def _first_product(percent: int):
+    """Keep the classes that can still be alike to one of another component, by their leading columns."""
+
+    def multiply(block: pd.DataFrame) -> pd.DataFrame:
+        leads, n = list(block["lead"]), block["n"].to_numpy()
+        ends = np.array([x[-1] for x in leads])
+        rest = n[:, None] - np.stack([np.searchsorted(x, ends, "right") for x in leads])
+        most = _overlaps(leads) + np.minimum(rest, rest.T)
+        component = block["component"].to_numpy()
+        open_pairs = ((100 + percent) * most >= percent * (n[:, None] + n)) & (component[:, None] != component)
+        # Two classes share many columns; they are compared only in the block of the first.
+        open_pairs &= _overlaps([x[: np.searchsorted(x, block["key"].iloc[0])] for x in leads]) == 0
+        return block.loc[open_pairs.any(axis=1), ["key", "i", "j", "rep"]]
+
+    return multiply
+
+
+def _full_product(percent: int):
+    """Links of a block, as one edge from each class to the smallest it reaches inside the block."""
 
     def multiply(block: pd.DataFrame) -> pd.DataFrame:
         size = block["keys"].map(len).to_numpy()
-        rows = np.repeat(np.arange(len(block)), size)
-        _, columns, uses = np.unique(np.concatenate(block["keys"].to_numpy()), return_inverse=True, return_counts=True)
-        shared = uses[columns] > 1
-        rows, columns = rows[shared], np.unique(columns[shared], return_inverse=True)[1]
-        order = np.argsort(columns, kind="stable")
-        rows, columns = rows[order], columns[order]
-        overlap = np.zeros((len(block), len(block)), np.float32)
-        for start in range(0, int(columns[-1]) + 1 if len(columns) else 0, 4096):
-            lo, hi = np.searchsorted(columns, [start, start + 4096])
-            part = np.zeros((len(block), 4096), np.float32)
-            part[rows[lo:hi], columns[lo:hi] - start] = 1
-            overlap += part @ part.T
-        alike = (100 + percent) * overlap.astype(np.float64) >= percent * (size[:, None] + size[None, :])
+        alike = (100 + percent) * _overlaps(list(block["keys"])) >= percent * (size[:, None] + size)
         reps = block["rep"].to_numpy()
         label = reps.copy()
-        while True:  # smallest class reachable inside the block
+        while True:
             least = np.where(alike, label[None, :], label[:, None]).min(axis=1)
             if (least == label).all():
                 break
