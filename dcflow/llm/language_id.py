@@ -156,8 +156,9 @@ def train(labelled: DataFrame) -> Model:
             for order in range(1, ORDER + 1):
                 ok = np.flatnonzero(place[1:] >= order - 1) + 1 if order > 1 else np.arange(1, len(codes))
                 gram, last = _grams(codes, order), _grams(codes, order - 1)
-                rows = np.stack([own[ok].view(np.int64) if own.dtype == np.int64 else own[ok].astype(np.int64), gram[ok].view(np.int64), np.roll(last, 1)[ok].view(np.int64), last[ok].view(np.int64)])
-                rows, n = np.unique(rows, axis=1, return_counts=True)
+                mine = own[ok].astype(np.int64)
+                _, one, n = np.unique(gram[ok] + mix(mine.view(np.uint64)), return_index=True, return_counts=True)
+                rows = [mine[one], *(h[ok][one].view(np.int64) for h in (gram, np.roll(last, 1), last))]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(n), order)), *map(pa.array, rows), pa.array(n)], names=["k", "at", "gram", "context", "suffix", "n"]
                 )
