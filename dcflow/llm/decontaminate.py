@@ -21,7 +21,7 @@ from dcflow.llm.words import slices, split_words
 RANK = 128
 OVERSAMPLE = 16
 PASSAGE = 32  # words; passages overlap by half
-COSINE = 0.35
+COSINE = 0.5
 # Words in more than this share of the documents carry no weight.
 COMMON = 0.02
 SAME = 0.8  # share of an item in common order that is enough alone
