@@ -212,7 +212,7 @@ def equal_width_histogram(
         F.min(value).cast("double").alias("_lo0"),
         F.max(value).cast("double").alias("_hi0"),
         F.count(F.lit(1)).alias("_n"),
-    )
+    ).where("_n > 0")  # without keys, no values still make one row
     rng = rng.select(
         *keys,
         "_n",
@@ -309,8 +309,12 @@ def take_within_budget(df: DataFrame, value: str, budget: float, id_col: str) ->
             F.col("_tw_cnt"),
         ).cast("long").alias("_tw_m"),
     ).where(F.col("_tw_m") > 0)
-    chosen = take_first(pos.join(takes.select(value, "_tw_m"), value), [], value, F.col("_tw_m"), id_col).drop("_tw_m")
-    return free.unionByName(chosen)
+    tagged = pos.join(takes, value)
+    whole = tagged.where(F.col("_tw_m") == F.col("_tw_cnt"))
+    part = tagged.where(F.col("_tw_m") < F.col("_tw_cnt")).withColumn("_h", _hash_order(id_col)).withColumn("_one", F.lit(1))
+    part = cumulative_before(part, [value], "_h", "_one", tie_cols=(id_col,))
+    part = part.where(F.col("_before") < F.col("_tw_m")).drop("_h", "_one", "_before")
+    return free.unionByName(whole.unionByName(part).drop("_tw_cnt", "_tw_m"))
 
 
 def global_rank(df: DataFrame, order_cols: list[str], name: str) -> DataFrame:

@@ -216,23 +216,25 @@ def capacitated_assignment(costs: DataFrame, capacity: DataFrame, regions: DataF
 # ---- policy study: pool, status, decision set --------------------------------
 
 
-def sample_pool(lines: DataFrame, n_dates: int | None = 14, n_regions: int | None = 5, n_lines: int | None = 3000) -> DataFrame:
-    """Earliest dates, their busiest destination regions, then the first lines by (day, id)."""
-    dates = lines.where(F.col("order_date").isNotNull()).select("order_date").distinct()
-    if n_dates is not None:
-        dates = dates.orderBy("order_date").limit(n_dates)
-    on_dates = lines.join(F.broadcast(dates), "order_date", "left_semi")
+def selected_regions(lines: DataFrame, n_dates: int | None = 14, n_regions: int | None = 5) -> DataFrame:
+    """Busiest destination regions on the selected dates, ranked from 1."""
     regions = (
-        on_dates.where(F.col("destination_region_id").isNotNull())
+        lines.join(F.broadcast(selected_dates(lines, n_dates)), "order_date", "left_semi")
+        .where(F.col("destination_region_id").isNotNull())
         .groupBy("destination_region_id")
         .agg(F.count(F.lit(1)).alias("_lines"))
         .orderBy(F.col("_lines").desc(), F.col("destination_region_id"))
     )
     if n_regions is not None:
         regions = regions.limit(n_regions)
-    regions = regions.withColumn(
-        "region_rank", F.row_number().over(Window.orderBy(F.col("_lines").desc(), F.col("destination_region_id"))).cast("long")
-    ).drop("_lines")
+    rank = F.row_number().over(Window.orderBy(F.col("_lines").desc(), F.col("destination_region_id"))).cast("long")
+    return regions.withColumn("region_rank", rank).drop("_lines")
+
+
+def sample_pool(lines: DataFrame, n_dates: int | None = 14, n_regions: int | None = 5, n_lines: int | None = 3000) -> DataFrame:
+    """Earliest dates, their busiest destination regions, then the first lines by (day, id)."""
+    on_dates = lines.join(F.broadcast(selected_dates(lines, n_dates)), "order_date", "left_semi")
+    regions = selected_regions(lines, n_dates, n_regions)
     pool = (
         on_dates.where(F.col("order_line_id").isNotNull())
         .join(F.broadcast(regions), "destination_region_id")

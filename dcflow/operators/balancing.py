@@ -24,7 +24,6 @@ from dcflow.sources.sinks import materialize
 WORKLOAD_GAMMA = 0.10
 WORKLOAD_FLOOR = 10.0
 WORKLOAD_TOLERANCE_HOURS = 20.0
-MAX_ROUNDS = 8
 
 
 def workload_caps(baseline: DataFrame, decision: DataFrame, gamma: float = WORKLOAD_GAMMA, floor: float = WORKLOAD_FLOOR) -> DataFrame:
@@ -102,14 +101,13 @@ def overload_relief(
     caps: DataFrame,
     service: DataFrame,
     tolerance: float = WORKLOAD_TOLERANCE_HOURS,
-    max_rounds: int = MAX_ROUNDS,
 ) -> DataFrame:
     """Stage A: cut total load above the caps, total hours within T + tolerance."""
     spark = decision.sparkSession
     cap = _caps(caps)
     assignment = materialize(service.select(*ASSIGNMENT_COLUMNS))
     budget = float(tolerance)
-    for _ in range(max_rounds):
+    while True:
         loads = _loads(assignment, cap)
         out = {dc: math.ceil(loads[dc] - c) for dc, c in cap.items() if loads.get(dc, 0) > c}
         room = {dc: math.floor(c - loads.get(dc, 0)) for dc, c in cap.items() if math.floor(c - loads.get(dc, 0)) >= 1}
@@ -132,7 +130,7 @@ def overload_relief(
     return out.select(*ASSIGNMENT_COLUMNS, "total_overload", "total_hours", "overload_lower_bound")
 
 
-def workload_policy(decision: DataFrame, caps: DataFrame, relief: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def workload_policy(decision: DataFrame, caps: DataFrame, relief: DataFrame) -> DataFrame:
     """Stage B: from stage A, move lines to faster DCs with whole-line room.
 
     A move never enters a DC at or above its cap, so overload cannot grow,
@@ -141,7 +139,7 @@ def workload_policy(decision: DataFrame, caps: DataFrame, relief: DataFrame, max
     spark = decision.sparkSession
     cap = _caps(caps)
     assignment = materialize(relief.select(*ASSIGNMENT_COLUMNS))
-    for _ in range(max_rounds):
+    while True:
         loads = _loads(assignment, cap)
         room = {dc: math.floor(c - loads.get(dc, 0)) for dc, c in cap.items() if math.floor(c - loads.get(dc, 0)) >= 1}
         if not room:

@@ -134,9 +134,9 @@ def top_dc_loads(detail: DataFrame, n: int = 12) -> DataFrame:
     return spark.createDataFrame(data, schema)
 
 
-def sample_summary(pool: DataFrame, dates: DataFrame, decision: DataFrame, baseline: DataFrame, status: DataFrame) -> DataFrame:
+def sample_summary(pool: DataFrame, dates: DataFrame, chosen: DataFrame, decision: DataFrame, baseline: DataFrame, status: DataFrame) -> DataFrame:
     span = dates.agg(F.min("order_date").alias("sample_period_start"), F.max("order_date").alias("sample_period_end"))
-    regions = pool.select("destination_region_id", "region_rank").distinct().agg(
+    regions = chosen.agg(
         F.array_join(
             F.transform(F.array_sort(F.collect_list(F.struct("region_rank", "destination_region_id"))), lambda s: s["destination_region_id"].cast("string")),
             ", ",

@@ -89,7 +89,7 @@ def legacy_package_study(spark: SparkSession, data_dir: str) -> DataFrame:
     c = clean_tables(spark, data_dir)
     master = write_outputs(
         spark, "package_master",
-        {"package_master": packages.package_master(c.orders, c.users, c.skus, c.inventory, c.network, c.delivery)},
+        {"package_master": packages.package_master(c.orders, c.skus, c.inventory, c.network, c.delivery)},
     )["package_master"]
     studies = write_outputs(
         spark, "package_studies",

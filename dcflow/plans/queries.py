@@ -103,7 +103,7 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def package_master(spark: SparkSession, data_dir: str) -> DataFrame:
     c = clean_tables(spark, data_dir)
-    return packages.package_master(c.orders, c.users, c.skus, c.inventory, c.network, c.delivery)
+    return packages.package_master(c.orders, c.skus, c.inventory, c.network, c.delivery)
 
 
 def stock_availability_effect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -376,7 +376,7 @@ def top_dc_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     s = _study(spark, data_dir)
-    return evaluation.sample_summary(s.pool, assignment.selected_dates(s.lines), s.decision, s.baseline, s.status)
+    return evaluation.sample_summary(s.pool, assignment.selected_dates(s.lines), assignment.selected_regions(s.lines), s.decision, s.baseline, s.status)
 
 
 def baseline_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:

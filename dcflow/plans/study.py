@@ -130,7 +130,7 @@ class Study:
             "assignment_changes": evaluation.assignment_changes(self.policies()),
             "top_dc_loads": evaluation.top_dc_loads(self.detail),
             "sample_summary": evaluation.sample_summary(
-                self.pool, assignment.selected_dates(self.lines), d, self.baseline, self.status
+                self.pool, assignment.selected_dates(self.lines), assignment.selected_regions(self.lines), d, self.baseline, self.status
             ),
             "baseline_status_summary": evaluation.baseline_status_summary(d, self.status),
             "lexicographic_summary": evaluation.lexicographic_summary(

@@ -9,6 +9,7 @@ half-way is never read as a complete table, and a rerun replaces it whole.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -45,7 +46,7 @@ def shared_folder(spark: SparkSession) -> str:
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        if not spark.sparkContext.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs")
         folder = tempfile.mkdtemp(prefix="dcflow-")
         spark.conf.set("spark.checkpoint.dir", folder)

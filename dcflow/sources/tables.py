@@ -113,6 +113,10 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     if missing:
         raise SchemaError(f"table {table!r} lacks required column(s): {', '.join(missing)}")
     declared = RAW_SCHEMAS[table]
+    if "source_seq" in declared.fieldNames() and "source_seq" not in present:
+        # Row ids rise with the file's partitions and rows, so they keep file order.
+        df = df.withColumn("source_seq", F.monotonically_increasing_id())
+        present["source_seq"] = T.LongType()
     cols = []
     for field in declared.fields:
         if field.name in present:
