@@ -183,10 +183,14 @@ def find_leaks(docs: DataFrame, items: Items) -> DataFrame:
                     item = items.words[i]
                     start = words.first[r] + (place - base[r] - 1) * half
                     near = words.hashes[max(words.first[r], start - len(item)) : min(words.first[r + 1], start + PASSAGE + len(item))]
-                    common = _common_order(item, near) / len(item)
+                    present = np.isin(item, near).mean()  # no subsequence is longer
+                    if present < PARAPHRASE:
+                        continue
                     tail = item[-ANSWER:]
-                    answer = len(near) >= len(tail) and bool((np.lib.stride_tricks.sliding_window_view(near, len(tail)) == tail).all(axis=1).any())
-                    if common >= SAME or common >= PARAPHRASE and answer:
+                    answer = any((near[e - len(tail) : e] == tail).all() for e in np.flatnonzero(near == tail[-1]) + 1 if e >= len(tail))
+                    least = PARAPHRASE if answer else SAME
+                    common = _common_order(item, near) / len(item) if present >= least else 0
+                    if common >= least:
                         best[r, i] = max(best.get((r, i), (0, 0, False)), (common, float(cosine[p, i]), answer))
             ids = part.column("doc_id").to_pylist()
             yield pa.RecordBatch.from_pylist(

@@ -9,7 +9,7 @@ from collections.abc import Callable
 _BLANK = re.compile(r"(?<=\S) (?=\S)")
 _CROWDED = re.compile(r"\s\s|^ | $")
 # Encoded parts that a worker remembers before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 1_000_000
 
 
 class PartMemory:
