@@ -183,7 +183,7 @@ def find_leaks(docs: DataFrame, items: Items) -> DataFrame:
                     item = items.words[i]
                     start = words.first[r] + (place - base[r] - 1) * half
                     near = words.hashes[max(words.first[r], start - len(item)) : min(words.first[r + 1], start + PASSAGE + len(item))]
-                    present = np.isin(item, near).mean()  # no subsequence is longer
+                    present = (item[:, None] == near).any(axis=1).mean()  # no subsequence is longer
                     if present < PARAPHRASE:
                         continue
                     tail = item[-ANSWER:]
