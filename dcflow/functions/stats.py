@@ -3,7 +3,8 @@
 The building block is ``cumulative_before``: for every row, the total weight of
 the rows that come earlier in a value order within a key group. A window
 without a partition would put every row into one task, so instead each key
-group's value range is cut into many equal-width buckets. Bucket totals are a
+group is cut at approximate quantiles, and each piece into equal-width buckets;
+an extreme value widens the buckets of its own piece only. Bucket totals are a
 small table whose running sums give each bucket's offset; rows then need a
 running sum only inside their own bucket, a window partitioned by
 ``(keys, bucket)`` that spreads over all tasks.
@@ -25,9 +26,29 @@ from pyspark.sql.types import DoubleType
 from dcflow.functions.joins import bounded_broadcast
 from dcflow.sources.sinks import materialize
 
-# Buckets per key group for running totals; each window task then sorts about
-# 1/BUCKETS of its group's distinct values.
-BUCKETS = 16384
+# Pieces of a key group between approximate quantiles, and buckets of each piece.
+PIECES = 32
+BUCKETS = 512
+
+
+def with_buckets(df: DataFrame, keys: list[str], value: str, few_groups: bool = False) -> DataFrame:
+    """Add ``_bucket``, a number that never falls as ``value`` rises within a key group.
+
+    ``few_groups`` attaches the groups' cut points by a broadcast behind a size
+    check, so no group is gathered by its key.
+    """
+    v = F.col(value).cast("double")
+    cuts = F.percentile_approx(v, [i / PIECES for i in range(PIECES + 1)], 2000).alias("_cuts")
+    if keys:
+        found = df.groupBy(*keys).agg(cuts)
+        df = df.join(bounded_broadcast(found) if few_groups else found, keys)
+    else:
+        df = df.withColumn("_cuts", F.array(*[F.lit(c) for c in df.agg(cuts).first()[0] or [0.0]]))
+    piece = F.size(F.filter("_cuts", lambda c: c <= v))
+    low, high = F.get("_cuts", piece - 1), F.get("_cuts", piece)
+    place = F.least(F.floor((v - low) / (high - low) * F.lit(float(BUCKETS))), F.lit(BUCKETS - 1))
+    bucket = piece * BUCKETS + F.when(high > low, place).otherwise(F.lit(0))
+    return df.withColumn("_bucket", bucket.cast("long")).drop("_cuts")
 
 
 def cumulative_before(
@@ -36,26 +57,14 @@ def cumulative_before(
     value: str,
     weight: str,
     tie_cols: tuple[str, ...] = (),
-    buckets: int = BUCKETS,
+    few_groups: bool = False,
 ) -> DataFrame:
     """Add ``_before``: the sum of ``weight`` over earlier rows of the same key group.
 
     Rows are ordered by ``value`` then ``tie_cols``; ``value`` must be numeric
     and non-null.
     """
-    v = F.col(value).cast("double")
-    if keys:
-        rng = df.groupBy(*keys).agg(F.min(v).alias("_lo"), F.max(v).alias("_hi"))
-        df = df.join(rng, keys)
-        lo, hi = F.col("_lo"), F.col("_hi")
-    else:
-        row = df.agg(F.min(v).alias("lo"), F.max(v).alias("hi")).first()
-        lo = F.lit(row["lo"] if row["lo"] is not None else 0.0).cast("double")
-        hi = F.lit(row["hi"] if row["hi"] is not None else 0.0).cast("double")
-    scaled = F.floor((v - lo) / (hi - lo) * F.lit(float(buckets)))
-    bucket = F.when(hi > lo, F.least(scaled, F.lit(buckets - 1))).otherwise(F.lit(0)).cast("long")
-    df = df.withColumn("_bucket", bucket)
-
+    df = with_buckets(df, keys, value, few_groups)
     totals = df.groupBy(*keys, "_bucket").agg(F.sum(weight).alias("_bw"))
     w_off = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
@@ -68,8 +77,7 @@ def cumulative_before(
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     before = F.col("_offset") + F.coalesce(F.sum(weight).over(w_in), F.lit(0))
-    out = df.withColumn("_before", before)
-    return out.drop("_bucket", "_offset", *(["_lo", "_hi"] if keys else []))
+    return df.withColumn("_before", before).drop("_bucket", "_offset")
 
 
 def value_counts(df: DataFrame, keys: list[str], value: str) -> DataFrame:
@@ -87,10 +95,11 @@ def exact_quantiles(
 
     Returns one row per key group that has values, with one column per name in
     ``probs``; rows whose key is null belong to no group. The median of an even
-    count is the mean of the middle two.
+    count is the mean of the middle two. The distinct values are written once;
+    the groups' ranks reach them by a broadcast behind a size check.
     """
-    counts = value_counts(df, keys, value)
-    cum = cumulative_before(counts, keys, value, "_cnt")
+    counts = materialize(value_counts(df, keys, value))
+    cum = cumulative_before(counts, keys, value, "_cnt", few_groups=True)
     n = counts.groupBy(*keys).agg(F.sum("_cnt").alias("_n"))
     target_structs = []
     for name, p in probs.items():
@@ -101,6 +110,7 @@ def exact_quantiles(
         target_structs.append(F.struct(F.lit(name).alias("_name"), F.lit("hi").alias("_side"), hi_rank.alias("_rank"), (pos - lo_rank).alias("_frac")))
     targets = n.select(*keys, F.explode(F.array(*target_structs)).alias("_t")).select(*keys, "_t.*")
     if keys:
+        targets = bounded_broadcast(targets)
         cond = [cum[k] == targets[k] for k in keys]
         hit = cum.join(
             targets,

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 
-from dcflow.functions.stats import exact_quantiles
+from pyspark.sql import functions as F
+
+from dcflow.functions.stats import exact_quantiles, with_buckets
 
 PROBS = {"q10": 0.1, "median": 0.5, "q90": 0.9}
 
@@ -29,3 +31,13 @@ def test_ungrouped_quantiles_match_numpy(spark):
     got = exact_quantiles(df, [], "v", PROBS).first()
     for name, p in PROBS.items():
         assert abs(got[name] - np.quantile(values, p)) < 1e-9
+
+
+def test_one_extreme_value_leaves_rows_spread(spark):
+    df = spark.range(20_000).select((F.col("id") % 2).alias("g"), F.when(F.col("id") == 7, 1e12).otherwise(F.col("id")).alias("v"))
+    buckets = with_buckets(df, ["g"], "v").groupBy("g", "_bucket").agg(F.count("v").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
+    rows = buckets.orderBy("g", "_bucket").collect()
+    assert max(r.n for r in rows) < 1000
+    assert all(a.hi < b.lo for a, b in zip(rows, rows[1:]) if a.g == b.g)
+    got = {r.g: r.median for r in exact_quantiles(df, ["g"], "v", {"median": 0.5}).collect()}
+    assert got == {0: 9999.0, 1: 10002.0}
