@@ -22,8 +22,6 @@ RANK = 128
 OVERSAMPLE = 16
 PASSAGE = 32  # words; passages overlap by half
 COSINE = 0.5
-# Words in more than this share of the documents carry no weight.
-COMMON = 0.02
 SAME = 0.8  # share of an item in common order that is enough alone
 PARAPHRASE = 0.5  # and that is enough together with the answer
 ANSWER = 5
@@ -115,14 +113,9 @@ def prepare(docs: DataFrame, benchmark: DataFrame) -> Items:
     found = docs.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
     frequency = np.zeros(len(terms) + 1)
     frequency[found["term"].to_numpy()] = found["n"].to_numpy()
-    share = frequency[:-1] / max(1.0, frequency[-1])
-    weight = np.where(share > COMMON, 0, np.log((frequency[-1] + 1) / (frequency[:-1] + 1)) + 0.1)
-    # Informative terms only; a benchmark of common words alone keeps them all.
-    used = weight > 0 if (weight > 0).any() else np.ones(len(terms), bool)
-    terms, weight = terms[used], np.where(weight > 0, weight, 1)[used]
-    maybe = np.zeros(1 << 20, bool)
-    maybe[(terms & _MASK).astype(np.int64)] = True
-    items = items._replace(terms=terms, maybe=maybe, weight=weight)
+    # Never zero: an item copied into very many documents makes its own words frequent.
+    weight = np.log((frequency[-1] + 1) / (frequency[:-1] + 1)) + 0.1
+    items = items._replace(weight=weight)
     if not keep:
         return items
     basis = np.random.default_rng(11).normal(size=(len(terms), min(len(terms), RANK + OVERSAMPLE)))
@@ -166,19 +159,18 @@ def find_leaks(docs: DataFrame, items: Items) -> DataFrame:
             # Half passages are numbered through; a passage is one and the next of the same row.
             base = np.append(0, np.cumsum(np.diff(words.first) // half + 2))
             piece = base[row] + (at - words.first[row]) // half + 1
-            piece = np.concatenate([piece, piece - 1])
-            order = np.argsort(piece, kind="stable")
-            piece, term = piece[order], np.tile(term, 2)[order]
             cut = np.flatnonzero(np.append(True, piece[1:] != piece[:-1]))
-            several = np.diff(np.append(cut, len(piece))) > 1  # one rare word is no passage
-            best: dict[tuple[int, int], tuple[float, float, bool]] = {}
+            halves = np.zeros((base[-1] + 1, items.basis.shape[1]), np.float32)
             for lo in range(0, len(cut), 4096):
                 begin, end = cut[lo], cut[lo + 4096] if lo + 4096 < len(cut) else len(piece)
-                vector = np.add.reduceat(items.basis[term[begin:end]], cut[lo : lo + 4096] - begin, axis=0)
+                halves[piece[cut[lo : lo + 4096]]] = np.add.reduceat(items.basis[term[begin:end]], cut[lo : lo + 4096] - begin, axis=0)
+            best: dict[tuple[int, int], tuple[float, float, bool]] = {}
+            for lo in range(0, len(halves) - 1, 4096):
+                vector = halves[lo : lo + 4096][: len(halves) - 1 - lo] + halves[lo + 1 : lo + 4097]
                 vector /= np.maximum(np.linalg.norm(vector, axis=1, keepdims=True), 1e-9)
                 cosine = vector @ items.latent.T
-                for p, i in zip(*np.nonzero((cosine >= COSINE) & several[lo : lo + 4096, None])):
-                    place = piece[cut[lo + p]]
+                for p, i in zip(*np.nonzero(cosine >= COSINE)):
+                    place = lo + p
                     r = int(np.searchsorted(base, place, "right")) - 1
                     item = items.words[i]
                     start = words.first[r] + (place - base[r] - 1) * half

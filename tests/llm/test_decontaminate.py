@@ -18,3 +18,12 @@ def test_exact_and_changed_passages(spark, documents, sentence):
     assert found == {(0, 0), (1, 1), (2, 2), (3, 3), (6, 5)}
     assert find_leaks(docs, prepare(docs, benchmark.limit(0))).count() == 0
     assert find_leaks(documents([]), prepare(documents([]), benchmark)).count() == 0
+
+
+def test_item_copied_into_many_documents(spark, documents, sentence):
+    """Its words are frequent then, and still find it."""
+    item = sentence(30)
+    benchmark = spark.createDataFrame([(1, item), (2, sentence(30))], "item_id long, text string")
+    docs = documents([f"{sentence(60)} {item} {sentence(60)}" if i % 5 == 0 else sentence(150) for i in range(100)])
+    found = find_leaks(docs, prepare(docs, benchmark)).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, 1) for i in range(0, 100, 5)]
