@@ -30,7 +30,7 @@ _MASK = np.uint64((1 << 20) - 1)
 
 
 class Items(NamedTuple):
-    """Benchmark items: sorted term hashes, term weights, latent term vectors, item vectors and word hashes."""
+    """Benchmark items: sorted term hashes, term weights and latent term vectors; vectors of the items' passages and where each item's begin; word hashes."""
 
     ids: list[int]
     terms: np.ndarray
@@ -38,6 +38,7 @@ class Items(NamedTuple):
     weight: np.ndarray
     basis: np.ndarray
     latent: np.ndarray
+    begin: np.ndarray
     words: list[np.ndarray]
 
 
@@ -59,7 +60,8 @@ def _product(rows: DataFrame, right: np.ndarray, items: Items) -> np.ndarray:
         right, items = held.value
         total = np.zeros_like(right)
         for part in (part for batch in batches for part in slices(batch)):
-            for a in _matrix(part.column("text"), items):
+            words = split_words(part.column("text"))
+            for a in _matrix([words.hashes[lo:hi] for lo, hi in zip(words.first, words.first[1:])], items):
                 total[a[0]] += np.outer(a[1], a[1] @ right[a[0]])
         used = np.flatnonzero(np.abs(total).sum(axis=1))
         yield pa.RecordBatch.from_arrays(
@@ -73,11 +75,11 @@ def _product(rows: DataFrame, right: np.ndarray, items: Items) -> np.ndarray:
     return out
 
 
-def _matrix(texts: pa.Array, items: Items) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Sparse TF-IDF rows of unit length."""
-    words, rows = split_words(texts), []
-    for lo, hi in zip(words.first, words.first[1:]):
-        term, count = np.unique(_terms(words.hashes[lo:hi], items)[1], return_counts=True)
+def _matrix(texts: list[np.ndarray], items: Items) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Sparse TF-IDF rows of unit length, one for each array of word hashes."""
+    rows = []
+    for text in texts:
+        term, count = np.unique(_terms(text, items)[1], return_counts=True)
         value = count * items.weight[term]
         rows.append((term, value / max(1e-9, np.sqrt((value**2).sum()))))
     return rows
@@ -96,7 +98,7 @@ def prepare(docs: DataFrame, benchmark: DataFrame) -> Items:
     keep = [i for i, w in enumerate(own) if len(w)]
     terms, maybe = np.unique(words.hashes), np.zeros(1 << 20, bool)
     maybe[(terms & _MASK).astype(np.int64)] = True
-    items = Items([rows["item_id"][i].as_py() for i in keep], terms, maybe, np.ones(len(terms)), np.zeros((len(terms), 1)), np.zeros((0, 1)), [own[i] for i in keep])
+    items = Items([rows["item_id"][i].as_py() for i in keep], terms, maybe, np.ones(len(terms)), np.zeros((len(terms), 1)), np.zeros((0, 1)), np.zeros(0, np.int64), [own[i] for i in keep])
     held = docs.sparkSession.sparkContext.broadcast(items)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,9 +126,11 @@ def prepare(docs: DataFrame, benchmark: DataFrame) -> Items:
     small = basis.T @ _product(benchmark.where("text is not null"), basis, items)
     value, turn = np.linalg.eigh((small + small.T) / 2)
     basis = (basis @ turn[:, np.argsort(-value)[:RANK]]).astype(np.float32)
-    latent = np.stack([v @ basis[t] for t, v in _matrix(text.take(pa.array(keep)), items)])
+    # Passages of documents are short: a long item is like none of them as a whole.
+    pieces = [np.array_split(w, -(-len(w) // PASSAGE)) for w in items.words]
+    latent = np.stack([v @ basis[t] for t, v in _matrix([piece for own in pieces for piece in own], items)])
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-    return items._replace(basis=basis * weight[:, None].astype(np.float32), latent=latent.astype(np.float32))
+    return items._replace(basis=basis * weight[:, None].astype(np.float32), latent=latent.astype(np.float32), begin=np.cumsum([0, *map(len, pieces)])[:-1])
 
 
 def _common_order(a: np.ndarray, b: np.ndarray) -> int:
@@ -168,7 +172,7 @@ def find_leaks(docs: DataFrame, items: Items) -> DataFrame:
             for lo in range(0, len(halves) - 1, 4096):
                 vector = halves[lo : lo + 4096][: len(halves) - 1 - lo] + halves[lo + 1 : lo + 4097]
                 vector /= np.maximum(np.linalg.norm(vector, axis=1, keepdims=True), 1e-9)
-                cosine = vector @ items.latent.T
+                cosine = np.maximum.reduceat(vector @ items.latent.T, items.begin, axis=1)
                 for p, i in zip(*np.nonzero(cosine >= COSINE)):
                     place = lo + p
                     r = int(np.searchsorted(base, place, "right")) - 1

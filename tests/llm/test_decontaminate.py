@@ -27,3 +27,11 @@ def test_item_copied_into_many_documents(spark, documents, sentence):
     docs = documents([f"{sentence(60)} {item} {sentence(60)}" if i % 5 == 0 else sentence(150) for i in range(100)])
     found = find_leaks(docs, prepare(docs, benchmark)).collect()
     assert sorted((r.doc_id, r.item_id) for r in found) == [(i, 1) for i in range(0, 100, 5)]
+
+
+def test_long_item(spark, documents, sentence):
+    """No short passage is like the whole of it."""
+    item = sentence(600)
+    docs = documents([f"{sentence(100)} {item} {sentence(100)}", *(sentence(300) for _ in range(40))])
+    found = find_leaks(docs, prepare(docs, spark.createDataFrame([(1, item), *((i, sentence(40)) for i in range(2, 400))], "item_id long, text string")))
+    assert [(r.doc_id, r.item_id, r.common) for r in found.collect()] == [(0, 1, 1.0)]
