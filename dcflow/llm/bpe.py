@@ -29,7 +29,7 @@ PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 _NEVER = 1 << 40
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """Printable letters that stand for the 256 bytes in vocabulary files.
 
     Visible Latin-1 characters stand for themselves, the other bytes for the
@@ -46,7 +46,7 @@ class Transducer:
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             described = json.load(file)
-        letters = _byte_letters()
+        letters = byte_letters()
         model = described["model"]
         ids = model["vocab"]
         self.special = {t["content"]: t["id"] for t in described["added_tokens"]}
@@ -223,6 +223,7 @@ def encode_and_decode(docs: DataFrame, vocabulary: str) -> DataFrame:
                  pa.array(decoded, pa.string()), pa.array(same, pa.bool_())],
                 names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "round_trip"],
             )
+        coder.encode.tails.forget()
 
     return docs.select("doc_id", "text").mapInArrow(
         run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, round_trip boolean"

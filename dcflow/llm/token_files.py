@@ -114,6 +114,7 @@ def write_shards(docs: DataFrame, folder: str, vocabulary: str) -> DataFrame:
                 ids = np.append(np.frombuffer(ids, "<u4"), END_ID).astype(f"<u{width}")
                 sizes.append(len(ids))
                 payload.write(ids.tobytes())
+        encode.tails.forget()
         if payload is None:
             return
         payload.close()
