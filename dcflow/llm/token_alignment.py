@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,23 +23,19 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from dcflow.llm.bpe import byte_letters, default_vocabulary
-from dcflow.llm.text_parts import REMEMBERED_BYTES, Remembered, split_parts
+from dcflow.llm.text_parts import split_parts
 from dcflow.llm.words import slices
 from dcflow.sources.sinks import materialize
 
 # Text that is aligned together and written as one row.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 8 << 20
+# Parts encoded as one text, and parts of documents returned in one batch.
+JOINED = 20_000
+TOGETHER = 1 << 18
 BLANK = "▁"
-
-
-class Part(NamedTuple):
-    """Alignment of one text part; ``links`` are pairs ``a << 32 | b``, repeats included."""
-
-    n_a: int
-    n_b: int
-    n_groups: int
-    links: bytes
-    groups: str
+_SPACE = r"[\s\v\x{85}\x{1C}-\x{1F}\p{Z}]"
+_CROWDED = f"^ | $| {_SPACE}|{_SPACE} "
+_ALONE = f"^$|^{_SPACE}|{_SPACE}$|{BLANK}"
 
 
 def align(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -77,6 +75,19 @@ def align(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.array(cuts_a, np.int64), np.array(cuts_b, np.int64)
 
 
+def _lists(values: pa.Array, ends: np.ndarray) -> pa.ListArray:
+    """``values`` cut into lists that end at ``ends``."""
+    return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), values)
+
+
+class Parts(NamedTuple):
+    """Alignment of text parts, one after the other."""
+
+    counts: np.ndarray  # per part: A tokens, B tokens, groups, links; zeros if its bytes do not come back
+    links: np.ndarray  # pairs a << 32 | b, repeats included
+    groups: pa.Array  # per part, as text
+
+
 class Aligner:
     """Both tokenizers, with the bytes that each of their ids stands for."""
 
@@ -86,63 +97,69 @@ class Aligner:
         self.a.no_truncation()
         self.a.no_padding()
         letters = byte_letters()
-        shown = self.a.get_vocab()
-        self.bytes_a = [b""] * (max(shown.values()) + 1)
-        for token, i in shown.items():
-            self.bytes_a[i] = bytes(letters[c] for c in token) if letters.keys() >= set(token) else token.encode()
+        shown = {i: token for token, i in self.a.get_vocab().items()}
         self.b = SentencePieceProcessor(model_file=pieces)
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        self.bytes_b = [
-            bytes([int(name[1:-1], 16)]) if self.b.is_byte(i) else name.replace(BLANK, " ").encode()
-            for i, name in enumerate(names)
-        ]
+        self.bytes_a = pa.array([bytes(letters[c] for c in shown.get(i, "")) for i in range(max(shown) + 1)], pa.binary())
+        self.bytes_b = pa.array(
+            [bytes([int(n[1:-1], 16)]) if self.b.is_byte(i) else n.replace(BLANK, " ").encode() for i, n in enumerate(names)], pa.binary()
+        )
         # Texts may be cut at lone blanks unless a piece goes on after a word with a blank.
         self.cuts = not any(BLANK in name.lstrip(BLANK) for name in names)
-        self.size_a, self.size_b = (np.array([len(x) for x in side]) for side in (self.bytes_a, self.bytes_b))
-        self.parts: Remembered[Part | None] = Remembered(self.align_parts, REMEMBERED_BYTES // 2)
-
-    def split(self, text: str) -> list[str]:
-        return split_parts(text) if self.cuts else [text]
 
-    def _align_text(self, text: str, sizes: np.ndarray) -> list[Part] | None:
-        """Alignments of the parts of ``sizes`` bytes that a text consists of; None if its bytes do not come back."""
-        ids_a = self.a.encode(" " + text, add_special_tokens=False).ids
-        ids_b = self.b.encode(text, num_threads=1)
+    def split(self, texts: pa.Array) -> pa.Array:
+        """Parts of texts that are not empty, as lists; the tokens of neither side cross their borders."""
+        if not self.cuts:
+            return _lists(texts, np.arange(1, len(texts) + 1))
+        crowded = pc.match_substring_regex(texts, _CROWDED)
+        simple = pc.split_pattern(texts, " ")
+        if not pc.any(crowded).as_py():
+            return simple
+        others = pa.array([split_parts(t) for t in texts.filter(crowded).to_pylist()], simple.type)
+        place = np.where(crowded, np.cumsum(crowded) - 1 + len(texts), np.arange(len(texts)))
+        return pa.concat_arrays([simple, others]).take(pa.array(place))
+
+    def _align_text(self, text: str, sizes: np.ndarray) -> Parts | None:
+        """Alignment of a text whose parts have ``sizes`` bytes; None if its bytes do not come back."""
         whole = b" " + text.encode()
-        if b"".join([self.bytes_a[i] for i in ids_a]) != whole or b"".join([self.bytes_b[i] for i in ids_b]) != whole:
+        a = np.array(self.a.encode_batch_fast([" " + text], add_special_tokens=False)[0].ids, np.int64)
+        b = np.array(self.b.encode(text, num_threads=1), np.int64)
+        bytes_a, bytes_b = self.bytes_a.take(pa.array(a)), self.bytes_b.take(pa.array(b))
+        if pc.binary_join(_lists(bytes_a, [len(a)]), b"")[0].as_py() != whole or pc.binary_join(_lists(bytes_b, [len(b)]), b"")[0].as_py() != whole:
             return None
-        a, b = np.array(ids_a, np.int64), np.array(ids_b, np.int64)
-        ends_a, ends_b = self.size_a[a].cumsum(), self.size_b[b].cumsum()
-        cuts_a, cuts_b = align(ends_a, ends_b)
+        ends_a = pc.binary_length(bytes_a).to_numpy().cumsum()
+        cuts_a, cuts_b = align(ends_a, pc.binary_length(bytes_b).to_numpy().cumsum())
         na, nb = np.diff(cuts_a, prepend=0), np.diff(cuts_b, prepend=0)
         # Every A token of a group with every B token of it.
         width = np.repeat(nb, na)
         place = np.arange(width.sum()) - np.repeat(width.cumsum() - width, width)
-        links = (np.repeat(a, width) << 32 | b[np.repeat(np.repeat(cuts_b - nb, na), width) + place]).astype("<i8").tobytes()
-        names_a, names_b = list(map(str, ids_a)), list(map(str, ids_b))
-        groups, i, j = [], 0, 0
-        for x, y in zip(cuts_a.tolist(), cuts_b.tolist()):
-            groups.append(f"{names_a[i]}|{names_b[j]}" if x - i == y - j == 1 else f"{','.join(names_a[i:x])}|{','.join(names_b[j:y])}")
-            i, j = x, y
+        links = np.repeat(a, width) << 32 | b[np.repeat(np.repeat(cuts_b - nb, na), width) + place]
+        sides = [pc.binary_join(_lists(pa.array(ids).cast(pa.string()), cuts), ",") for ids, cuts in ((a, cuts_a), (b, cuts_b))]
         last = np.searchsorted(ends_a[cuts_a - 1], sizes.cumsum()) + 1  # groups up to each part's end
-        upto = [[0, *x.tolist()] for x in (cuts_a[last - 1], cuts_b[last - 1], last, 8 * (na * nb).cumsum()[last - 1])]
-        return [
-            Part(a1 - a0, b1 - b0, g1 - g0, links[l0:l1], ";".join(groups[g0:g1]))
-            for a0, a1, b0, b1, g0, g1, l0, l1 in zip(*[x for u in upto for x in (u, u[1:])])
-        ]
-
-    def align_parts(self, parts: list[str]) -> list[Part | None]:
-        """Alignment of every part; None where the tokens do not give its bytes back."""
-        out: list[Part | None] = [None] * len(parts)
+        upto = np.stack([cuts_a[last - 1], cuts_b[last - 1], last, (na * nb).cumsum()[last - 1]], axis=1)
+        groups = pc.binary_join(_lists(pc.binary_join_element_wise(*sides, "|"), last), ";")
+        return Parts(np.diff(upto, axis=0, prepend=0), links, groups)
+
+    def align_parts(self, parts: pa.Array) -> tuple[np.ndarray, Parts]:
+        """Alignment of all parts, in an order of its own that comes first."""
         # Parts without white space at their ends stay apart when joined by blanks.
-        joined = [i for i, p in enumerate(parts) if self.cuts and p and not p[0].isspace() and not p[-1].isspace() and BLANK not in p]
-        found = self._align_text(" ".join([parts[i] for i in joined]), np.array([len(parts[i].encode()) + 1 for i in joined])) if joined else []
-        for i, part in zip(joined, found or []):
-            out[i] = part
-        for i in set(range(len(parts))) - set(joined if found is not None else []):
-            alone = self._align_text(parts[i], np.array([len(parts[i].encode()) + 1])) if parts[i] else None
-            out[i] = alone and alone[0]
-        return out
+        alone = pc.match_substring_regex(parts, _ALONE).to_numpy(zero_copy_only=False) | (not self.cuts)
+        joined, done = np.flatnonzero(~alone), []
+        for lo in range(0, len(joined), JOINED):
+            some = joined[lo : lo + JOINED]
+            own = parts.take(pa.array(some))
+            found = self._align_text(pc.binary_join(_lists(own, [len(own)]), " ")[0].as_py(), pc.binary_length(own).to_numpy() + 1)
+            if found:
+                done.append((some, found))
+            else:
+                alone[some] = True
+        for i in np.flatnonzero(alone):
+            text = parts[i].as_py()
+            found = self._align_text(text, np.array([len(text.encode()) + 1]))
+            done.append((np.array([i]), found or Parts(np.zeros((1, 4), np.int64), np.zeros(0, np.int64), pa.array([""]))))
+        order, found = zip(*done)
+        counts, links, groups = zip(*found)
+        return np.concatenate(order), Parts(np.concatenate(counts), np.concatenate(links), pa.concat_arrays(groups))
 
 
 _LOADED: dict[tuple[str, str], Aligner] = {}
@@ -155,56 +172,41 @@ def aligner(vocabulary: str, pieces: str) -> Aligner:
     return _LOADED[vocabulary, pieces]
 
 
-class _Chunk:
-    """Documents as sequences of places in a list of distinct aligned parts."""
-
-    def __init__(self):
-        self.place: dict[str, int] = {}
-        self.parts: list[Part] = []
-        self.ids: list[int | None] = []
-        self.documents: list[np.ndarray] = []
-        self.size = 0
-
-    def add(self, both: Aligner, batch: pa.RecordBatch) -> None:
-        texts = [both.split(t) if t else [] for t in batch.column("text").to_pylist()]
-        values = both.parts.values({p for parts in texts for p in parts})
-        place = self.place
-        for parts in texts:
-            for p in parts:
-                if p not in place:
-                    place[p] = len(place)
-                    self.parts.append(values[p])
-        for parts in texts:
-            at = np.array([place[p] for p in parts], "<u4")
-            lost = any(values[p] is None for p in set(parts)) if parts else False
-            self.documents.append(at[:0] if lost else at)
-        self.ids += batch.column("doc_id").to_pylist()
-        self.size += batch.column("text").nbytes
-
-    def row(self, name: int) -> dict:
-        """The chunk as one row; ``held`` says how many of its documents hold each of its ``pairs`` linked."""
-        parts = [p or Part(0, 0, 0, b"", "") for p in self.parts]
-        pairs, at = np.unique(np.frombuffer(b"".join([p.links for p in parts]), "<i8"), return_inverse=True)
-        first = np.cumsum([0, *[len(p.links) // 8 for p in parts]])
-        linked = [at[a:b] for a, b in zip(first.tolist(), first[1:].tolist())]
-        held, last = np.zeros(len(pairs), np.int64), np.zeros(len(pairs), np.int64)
-        for document in self.documents:
-            if len(document):
-                own = np.concatenate([linked[p] for p in np.unique(document).tolist()])
-                order = np.arange(len(own))
-                last[own] = order  # of equal pairs, one keeps its place
-                held[own[last[own] == order]] += 1
-        return {
-            "chunk": name,
-            "doc_ids": self.ids,
-            "sizes": [len(d) for d in self.documents],
-            "sequence": b"".join([d.tobytes() for d in self.documents]),
-            "groups": [p.groups for p in parts],
-            "counts": np.array([(p.n_a, p.n_b, p.n_groups, len(p.links) // 8) for p in parts], "<u4").reshape(-1, 4).tobytes(),
-            "links": at.astype("<u4").tobytes(),
-            "pairs": pairs,
-            "held": held,
-        }
+def _aligned_chunk(both: Aligner, docs: pa.Table, name: int) -> dict:
+    """Documents as sequences of places in a list of distinct aligned parts.
+
+    ``held`` says how many of the documents hold each of the chunk's ``pairs`` linked.
+    """
+    texts = docs.column("text").combine_chunks()
+    filled = np.flatnonzero(pc.fill_null(pc.binary_length(texts), 0))
+    row = {"chunk": name, "doc_ids": docs.column("doc_id").to_pylist(), "sizes": np.zeros(len(docs), np.int32)}
+    if not len(filled):
+        return row | {"sequence": b"", "groups": [], "counts": b"", "links": b"", "pairs": [], "held": []}
+    split = both.split(texts.take(pa.array(filled)))
+    words = split.flatten().dictionary_encode()
+    order, parts = both.align_parts(words.dictionary)
+    place = np.argsort(order)[words.indices]
+    size = pc.list_value_length(split).to_numpy()
+    owner = np.repeat(np.arange(len(size)), size)
+    lost = np.bincount(owner, parts.counts[place, 0] == 0, len(size)) > 0
+    place, owner = place[~lost[owner]], owner[~lost[owner]]
+    row["sizes"][filled] = np.where(lost, 0, size)
+
+    pairs, at = np.unique(parts.links, return_inverse=True)
+    # Every document once with each of its parts, then once with each pair of those.
+    owner, part = np.divmod(np.unique(owner * len(order) + place), len(order))
+    width = parts.counts[part, 3]
+    first = parts.counts[:, 3].cumsum() - parts.counts[:, 3]
+    link = np.arange(width.sum()) + np.repeat(first[part] - width.cumsum() + width, width)
+    once = np.unique(np.repeat(owner, width) * max(len(pairs), 1) + at[link])
+    return row | {
+        "sequence": place.astype("<u4").tobytes(),
+        "groups": parts.groups,
+        "counts": parts.counts.astype("<u4").tobytes(),
+        "links": at.astype("<u4").tobytes(),
+        "pairs": pairs,
+        "held": np.bincount(once % max(len(pairs), 1), minlength=len(pairs)),
+    }
 
 
 _CHUNKS = """chunk long, doc_ids array<long>, sizes array<int>, sequence binary, groups array<string>,
@@ -222,15 +224,15 @@ def _scored(chunk: dict, pairs: np.ndarray, documents: np.ndarray, best: np.ndar
     table[:, :4] = counts
     for column, value in ((4, best), (5, documents)):
         np.add.at(table[:, column], owner, value[order][links].astype(np.int64))
-    sequence, groups = np.frombuffer(chunk["sequence"], "<u4"), chunk["groups"]
-    at, lo = np.cumsum([0, *chunk["sizes"]]).tolist(), 0
-    while lo < len(chunk["doc_ids"]):
-        hi = lo + 1
-        while hi < len(chunk["doc_ids"]) and at[hi + 1] - at[lo] < 1 << 18:
-            hi += 1
-        sums = [table[sequence[a:b]].sum(axis=0) for a, b in zip(at[lo:hi], at[lo + 1 : hi + 1])]
-        texts = [";".join([groups[p] for p in sequence[a:b].tolist()]) for a, b in zip(at[lo:hi], at[lo + 1 : hi + 1])]
-        columns = [pa.array(chunk["doc_ids"][lo:hi], pa.int64()), *map(pa.array, np.array(sums).T), pa.array(texts, pa.string())]
+    sequence, groups = np.frombuffer(chunk["sequence"], "<u4"), pa.array(chunk["groups"], pa.string())
+    ids, sizes = pa.array(chunk["doc_ids"], pa.int64()), np.array(chunk["sizes"], np.int64)
+    at, lo = np.append(0, sizes.cumsum()), 0
+    while lo < len(ids):
+        hi = max(lo + 1, int(np.searchsorted(at, at[lo] + TOGETHER, "right")) - 1)
+        own = sequence[at[lo] : at[hi]]
+        sums = np.diff(np.vstack([np.zeros((1, 6), np.int64), table[own].cumsum(axis=0)])[at[lo : hi + 1] - at[lo]], axis=0)
+        texts = pc.binary_join(_lists(groups.take(pa.array(own)), at[lo + 1 : hi + 1] - at[lo]), ";")
+        columns = [ids[lo:hi], *map(pa.array, sums.T), texts]
         yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
         lo = hi
 
@@ -253,16 +255,14 @@ def align_tokens(docs: DataFrame, vocabulary: str, pieces: str) -> DataFrame:
     """
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both, chunk = aligner(vocabulary, pieces), _Chunk()
-        name = TaskContext.get().partitionId() << 32
-        for batch in (part for batch in batches for part in slices(batch)):
-            chunk.add(both, batch)
-            if chunk.size > CHUNK_BYTES:
-                yield pa.RecordBatch.from_pylist([chunk.row(name)], _schema)
-                name, chunk = name + 1, _Chunk()
-        both.parts.forget()
-        if chunk.ids:
-            yield pa.RecordBatch.from_pylist([chunk.row(name)], _schema)
+        both, name = aligner(vocabulary, pieces), TaskContext.get().partitionId() << 32
+        own: list[pa.RecordBatch] = []
+        for batch in chain((part for batch in batches for part in slices(batch)), [None]):
+            if own and (batch is None or sum(b.nbytes for b in own) > CHUNK_BYTES):
+                row = _aligned_chunk(both, pa.Table.from_batches(own), name)
+                yield pa.RecordBatch.from_arrays([pa.array([row[f.name]], f.type) for f in _schema], schema=_schema)
+                name, own = name + 1, []
+            own.append(batch)
 
     _schema = pa.schema([
         ("chunk", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32())), ("sequence", pa.binary()),
