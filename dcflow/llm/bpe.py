@@ -10,6 +10,7 @@ machine from token bytes to text.
 from __future__ import annotations
 
 import codecs
+import gc
 import hashlib
 import json
 import os
@@ -191,6 +192,7 @@ _LOADED: dict[str, Transducer] = {}
 def transducer(path: str) -> Transducer:
     """The vocabulary's transducer, loaded once per worker."""
     if path not in _LOADED:
+        gc.collect()  # reference cycles may still hold what earlier tasks loaded
         _LOADED[path] = Transducer(path)
     return _LOADED[path]
 

@@ -8,6 +8,7 @@ only the irregular groups between them are worked out one by one.
 
 from __future__ import annotations
 
+import gc
 import os
 from collections.abc import Iterator
 from itertools import chain
@@ -168,20 +169,34 @@ _LOADED: dict[tuple[str, str], Aligner] = {}
 def aligner(vocabulary: str, pieces: str) -> Aligner:
     """The two tokenizers, loaded once per worker."""
     if (vocabulary, pieces) not in _LOADED:
+        gc.collect()  # reference cycles may still hold what earlier tasks loaded
         _LOADED[vocabulary, pieces] = Aligner(vocabulary, pieces)
     return _LOADED[vocabulary, pieces]
 
 
-def _aligned_chunk(both: Aligner, docs: pa.Table, name: int) -> dict:
-    """Documents as sequences of places in a list of distinct aligned parts.
+# Documents of a chunk as sequences of places in a list of distinct aligned parts.
+_CONTENT = pa.schema([
+    ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32())), ("sequence", pa.list_(pa.uint32())),
+    ("groups", pa.list_(pa.string())), ("counts", pa.list_(pa.uint32())), ("links", pa.list_(pa.uint32())),
+])
 
-    ``held`` says how many of the documents hold each of the chunk's ``pairs`` linked.
-    """
+
+def _packed(content: dict) -> bytes:
+    """One compressed value, so that the chunk takes little room when written and shuffled."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, _CONTENT, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write(pa.RecordBatch.from_arrays([pa.array([content[f.name]], f.type) for f in _CONTENT], schema=_CONTENT))
+    return sink.getvalue().to_pybytes()
+
+
+def _aligned_chunk(both: Aligner, docs: pa.Table) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """Content of a chunk, its distinct linked pairs, and how many of its documents hold each."""
     texts = docs.column("text").combine_chunks()
     filled = np.flatnonzero(pc.fill_null(pc.binary_length(texts), 0))
-    row = {"chunk": name, "doc_ids": docs.column("doc_id").to_pylist(), "sizes": np.zeros(len(docs), np.int32)}
+    sizes, none = np.zeros(len(docs), np.int64), np.zeros(0, np.int64)
+    content = {"doc_ids": docs.column("doc_id").combine_chunks(), "sizes": sizes}
     if not len(filled):
-        return row | {"sequence": b"", "groups": [], "counts": b"", "links": b"", "pairs": [], "held": []}
+        return _packed(content | dict.fromkeys(("sequence", "groups", "counts", "links"), [])), none, none
     split = both.split(texts.take(pa.array(filled)))
     words = split.flatten().dictionary_encode()
     order, parts = both.align_parts(words.dictionary)
@@ -189,52 +204,53 @@ def _aligned_chunk(both: Aligner, docs: pa.Table, name: int) -> dict:
     size = pc.list_value_length(split).to_numpy()
     owner = np.repeat(np.arange(len(size)), size)
     lost = np.bincount(owner, parts.counts[place, 0] == 0, len(size)) > 0
-    place, owner = place[~lost[owner]], owner[~lost[owner]]
-    row["sizes"][filled] = np.where(lost, 0, size)
+    place = place[~lost[owner]]
+    size = sizes[filled] = np.where(lost, 0, size)
 
     pairs, at = np.unique(parts.links, return_inverse=True)
-    # Every document once with each of its parts, then once with each pair of those.
-    owner, part = np.divmod(np.unique(owner * len(order) + place), len(order))
-    width = parts.counts[part, 3]
+    held = np.zeros(len(pairs), np.int64)
     first = parts.counts[:, 3].cumsum() - parts.counts[:, 3]
-    link = np.arange(width.sum()) + np.repeat(first[part] - width.cumsum() + width, width)
-    once = np.unique(np.repeat(owner, width) * max(len(pairs), 1) + at[link])
-    return row | {
-        "sequence": place.astype("<u4").tobytes(),
-        "groups": parts.groups,
-        "counts": parts.counts.astype("<u4").tobytes(),
-        "links": at.astype("<u4").tobytes(),
-        "pairs": pairs,
-        "held": np.bincount(once % max(len(pairs), 1), minlength=len(pairs)),
-    }
-
-
-_CHUNKS = """chunk long, doc_ids array<long>, sizes array<int>, sequence binary, groups array<string>,
-    counts binary, links binary, pairs array<long>, held array<long>"""
+    ends = np.append(0, size.cumsum())
+    for lo, hi in _ranges(ends, TOGETHER // 4):
+        # Every document once with each of its parts, then once with each pair of those.
+        owner = np.repeat(np.arange(hi - lo), size[lo:hi])
+        owner, part = np.divmod(np.unique(owner * len(order) + place[ends[lo] : ends[hi]]), len(order))
+        width = parts.counts[part, 3]
+        link = np.arange(width.sum()) + np.repeat(first[part] - width.cumsum() + width, width)
+        once = np.unique(np.repeat(owner, width) * len(pairs) + at[link])
+        held += np.bincount(once % max(len(pairs), 1), minlength=len(pairs))
+    content |= {"sequence": place, "groups": parts.groups, "counts": parts.counts.ravel(), "links": at}
+    return _packed(content), pairs, held
+
+
+def _ranges(ends: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+    """Ranges of rows that hold about ``size`` entries together, one row at least."""
+    lo = 0
+    while lo < len(ends) - 1:
+        hi = max(lo + 1, int(np.searchsorted(ends, ends[lo] + size, "right")) - 1)
+        yield lo, hi
+        lo = hi
+
+
 _ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
 
 
-def _scored(chunk: dict, pairs: np.ndarray, documents: np.ndarray, best: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _scored(content: bytes, pairs: np.ndarray, documents: np.ndarray, best: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Rows of a chunk's documents, given how many documents hold each of its pairs."""
+    with pa.ipc.open_stream(content) as stream:
+        ids, sizes, sequence, groups, counts, links = (column.flatten() for column in stream.read_next_batch())
     order = np.argsort(pairs)
-    counts = np.frombuffer(chunk["counts"], "<u4").reshape(-1, 4).astype(np.int64)
-    links = np.frombuffer(chunk["links"], "<u4")
+    counts = counts.to_numpy().reshape(-1, 4).astype(np.int64)
     owner = np.repeat(np.arange(len(counts)), counts[:, 3])
-    table = np.zeros((len(counts), 6), np.int64)
-    table[:, :4] = counts
-    for column, value in ((4, best), (5, documents)):
-        np.add.at(table[:, column], owner, value[order][links].astype(np.int64))
-    sequence, groups = np.frombuffer(chunk["sequence"], "<u4"), pa.array(chunk["groups"], pa.string())
-    ids, sizes = pa.array(chunk["doc_ids"], pa.int64()), np.array(chunk["sizes"], np.int64)
-    at, lo = np.append(0, sizes.cumsum()), 0
-    while lo < len(ids):
-        hi = max(lo + 1, int(np.searchsorted(at, at[lo] + TOGETHER, "right")) - 1)
-        own = sequence[at[lo] : at[hi]]
-        sums = np.diff(np.vstack([np.zeros((1, 6), np.int64), table[own].cumsum(axis=0)])[at[lo : hi + 1] - at[lo]], axis=0)
-        texts = pc.binary_join(_lists(groups.take(pa.array(own)), at[lo + 1 : hi + 1] - at[lo]), ";")
+    own = [np.bincount(owner, value[order][links], len(counts)).astype(np.int64) for value in (best, documents)]
+    table = np.column_stack([counts, *own])
+    ends = np.append(0, sizes.to_numpy().cumsum(dtype=np.int64))
+    for lo, hi in _ranges(ends, TOGETHER):
+        at, place = ends[lo : hi + 1] - ends[lo], sequence[ends[lo] : ends[hi]]
+        sums = np.diff(np.vstack([np.zeros((1, 6), np.int64), table[place].cumsum(axis=0)])[at], axis=0)
+        texts = pc.binary_join(_lists(groups.take(place), at[1:]), ";")
         columns = [ids[lo:hi], *map(pa.array, sums.T), texts]
         yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
-        lo = hi
 
 
 def align_tokens(docs: DataFrame, vocabulary: str, pieces: str) -> DataFrame:
@@ -259,23 +275,16 @@ def align_tokens(docs: DataFrame, vocabulary: str, pieces: str) -> DataFrame:
         own: list[pa.RecordBatch] = []
         for batch in chain((part for batch in batches for part in slices(batch)), [None]):
             if own and (batch is None or sum(b.nbytes for b in own) > CHUNK_BYTES):
-                row = _aligned_chunk(both, pa.Table.from_batches(own), name)
-                yield pa.RecordBatch.from_arrays([pa.array([row[f.name]], f.type) for f in _schema], schema=_schema)
+                row = [name, *_aligned_chunk(both, pa.Table.from_batches(own))]
+                yield pa.RecordBatch.from_arrays([pa.array([value]) for value in row], names=["chunk", "content", "pairs", "held"])
                 name, own = name + 1, []
             own.append(batch)
 
-    _schema = pa.schema([
-        ("chunk", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32())), ("sequence", pa.binary()),
-        ("groups", pa.list_(pa.string())), ("counts", pa.binary()), ("links", pa.binary()),
-        ("pairs", pa.list_(pa.int64())), ("held", pa.list_(pa.int64())),
-    ])
-
     def score(chunk: pa.Table, found: pa.Table) -> pa.Table:
-        row = chunk.to_pylist()[0]
         columns = [found.column(c).to_numpy() for c in ("pair", "documents", "best")]
-        return pa.Table.from_batches(_scored(row, *columns))
+        return pa.Table.from_batches(_scored(chunk.column("content")[0].as_py(), *columns))
 
-    written = materialize(docs.select("doc_id", "text").mapInArrow(chunks, _CHUNKS))
+    written = materialize(docs.select("doc_id", "text").mapInArrow(chunks, "chunk long, content binary, pairs array<long>, held array<long>"))
     held = written.select("chunk", F.explode(F.arrays_zip("pairs", "held")).alias("p")).select("chunk", F.col("p.pairs").alias("pair"), "p.held")
     counts = materialize(held.groupBy("pair").agg(F.sum("held").alias("documents")))
     # One row per id of A's vocabulary, so this side is small however large the corpus is.

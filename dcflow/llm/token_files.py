@@ -8,6 +8,7 @@ number of documents. Shards hold ranges of doc_id, listed in a manifest.
 
 from __future__ import annotations
 
+import gc
 import io
 import uuid
 import zlib
@@ -41,6 +42,7 @@ def _library(vocabulary: str) -> tuple[PartMemory, int]:
     """The tokenizers library's encoder for texts, and the bytes that an id needs in a file."""
     if vocabulary in _LOADED:
         return _LOADED[vocabulary]
+    gc.collect()  # reference cycles may still hold what earlier tasks loaded
     library = Tokenizer.from_file(vocabulary)
     library.no_truncation()
     library.no_padding()
