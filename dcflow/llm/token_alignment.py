@@ -29,7 +29,7 @@ from dcflow.llm.words import slices
 from dcflow.sources.sinks import materialize
 
 # Text that is aligned together and written as one row.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 # Parts encoded as one text, and parts of documents returned in one batch.
 JOINED = 20_000
 TOGETHER = 1 << 18
@@ -184,7 +184,7 @@ _CONTENT = pa.schema([
 def _packed(content: dict) -> bytes:
     """One compressed value, so that the chunk takes little room when written and shuffled."""
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, _CONTENT, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+    with pa.ipc.new_stream(sink, _CONTENT, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 6))) as out:
         out.write(pa.RecordBatch.from_arrays([pa.array([content[f.name]], f.type) for f in _CONTENT], schema=_CONTENT))
     return sink.getvalue().to_pybytes()
 
@@ -200,7 +200,7 @@ def _aligned_chunk(both: Aligner, docs: pa.Table) -> tuple[bytes, np.ndarray, np
     split = both.split(texts.take(pa.array(filled)))
     words = split.flatten().dictionary_encode()
     order, parts = both.align_parts(words.dictionary)
-    place = np.argsort(order)[words.indices]
+    place = np.argsort(order).astype(np.int32)[words.indices]
     size = pc.list_value_length(split).to_numpy()
     owner = np.repeat(np.arange(len(size)), size)
     lost = np.bincount(owner, parts.counts[place, 0] == 0, len(size)) > 0
@@ -278,6 +278,7 @@ def align_tokens(docs: DataFrame, vocabulary: str, pieces: str) -> DataFrame:
                 row = [name, *_aligned_chunk(both, pa.Table.from_batches(own))]
                 yield pa.RecordBatch.from_arrays([pa.array([value]) for value in row], names=["chunk", "content", "pairs", "held"])
                 name, own = name + 1, []
+                pa.default_memory_pool().release_unused()
             own.append(batch)
 
     def score(chunk: pa.Table, found: pa.Table) -> pa.Table:
