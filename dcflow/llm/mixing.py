@@ -17,7 +17,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 REPEATS = 3
 # Tokens of a block, and documents of a shard.
 BLOCK = 16
-SHARD = 50_000
+SHARD = 4_000
 # Divisors tried in one pass over the shards.
 _TRIES = 32
 
