@@ -1,62 +1,75 @@
 """Whole jobs: run a family of queries and write every result as its own table.
 
-Each run writes into a fresh folder under the shared checkpoint folder
-(``spark.checkpoint.dir``), with overwrite semantics and Spark's commit
-protocol, so a rerun after a stop rewrites every output whole and a half-written
-table is never read as complete. Every returned row count is taken from the
-committed table, not from the plan that wrote it.
+Every job takes the folder that keeps its outputs; without one it uses a folder
+of its own for each input folder, inside the shared checkpoint folder
+(``spark.checkpoint.dir``). A rerun replaces what readers get from
+``sinks.read_output(spark, folder, name)``. Returned row counts are those of the
+committed tables.
 """
 
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dcflow.operators import cleaning, facts, fulfillment, model, packages, promotions
 from dcflow.plans import queries as q
 from dcflow.plans.pipeline import Clean, Processed, clean_tables
 from dcflow.plans.study import Study
-from dcflow.sources.sinks import new_output_folder, output_rows, read_table, write_table
+from dcflow.sources.sinks import Run, job_folder, latest_run
 from dcflow.sources.tables import read_raw
 
 
-def write_outputs(spark: SparkSession, job: str, outputs: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Write each output to ``<run folder>/<name>`` and return the committed tables."""
-    folder = new_output_folder(spark, job)
-    written = {}
-    for name, df in outputs.items():
-        path = os.path.join(folder, name)
-        write_table(df, path)
-        written[name] = read_table(spark, path)
-    return written
+def start(spark: SparkSession, job: str, data_dir: str, folder: str | None) -> Run:
+    return Run(spark, folder or job_folder(spark, job, data_dir))
 
 
-def _counts(spark: SparkSession, written: dict[str, DataFrame], name_col: str) -> DataFrame:
-    return output_rows(spark, [(n, df.count()) for n, df in written.items()], name_col)
-
-
-def _clean_outputs(c: Clean) -> dict[str, DataFrame]:
+def clean_outputs(c: Clean) -> dict[str, DataFrame]:
     return {
         "order_lines": c.orders, "delivery": c.delivery, "inventory": c.inventory,
         "network": c.network, "users": c.users, "skus": c.skus,
     }
 
 
-def ingest_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_raw_tables(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Conform, validate and clean the six raw extracts, write them, profile the results."""
-    written = write_outputs(spark, "ingest_raw_tables", _clean_outputs(clean_tables(spark, data_dir)))
+    run = start(spark, "ingest_raw_tables", data_dir, folder)
+    written = run.write(clean_outputs(clean_tables(spark, data_dir)))
+    run.finish()
     rows = [(n, df.count(), len(df.columns)) for n, df in written.items()]
     return spark.createDataFrame(rows, "table_name string, rows bigint, columns bigint")
 
 
-def build_processed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_csv_extracts(spark: SparkSession, csv_dir: str, folder: str | None = None) -> DataFrame:
+    """Find the six tables' CSV files in a folder, clean and write them, and count rows and nulls.
+
+    Returns ``table_name``, ``rows`` and ``null_cells`` (nulls in the cleaned
+    columns, the row position aside) of each written table.
+    """
+    run = start(spark, "ingest_csv_extracts", csv_dir, folder)
+    written = run.write(clean_outputs(clean_tables(spark, csv_dir, "csv")))
+    run.finish()
+
+    def profile(name: str, df: DataFrame) -> DataFrame:
+        cells = [F.count_if(F.col(c).isNull()) for c in df.columns if c != "source_seq"]
+        return df.agg(F.count(F.lit(1)).alias("rows"), sum(cells, F.lit(0)).cast("long").alias("null_cells")).select(
+            F.lit(name).alias("table_name"), "rows", "null_cells"
+        )
+
+    return reduce(DataFrame.unionByName, [profile(*table) for table in written.items()])
+
+
+def build_processed_tables(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Clean the raw tables, build and write the four processed tables, check their grains.
 
     The processed tables are built from the written cleaned tables, so the
-    expensive joins read committed inputs and a rerun starts from them.
+    expensive joins read committed inputs.
     """
-    cleaned = write_outputs(spark, "cleaned_tables", _clean_outputs(clean_tables(spark, data_dir)))
+    run = start(spark, "build_processed_tables", data_dir, folder)
+    cleaned = run.write(clean_outputs(clean_tables(spark, data_dir)))
     c = Clean(
         orders=cleaned["order_lines"], delivery=cleaned["delivery"], inventory=cleaned["inventory"],
         network=cleaned["network"], users=cleaned["users"], skus=cleaned["skus"],
@@ -64,14 +77,17 @@ def build_processed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     bad_keys = facts.join_cardinality_check(c.users, c.skus, c.network)
     if not bad_keys.isEmpty():
         raise ValueError("many-to-one join keys repeat after cleaning; see join_cardinality_check")
-    written = write_outputs(spark, "processed_tables", Processed(c).tables())
+    written = run.write(Processed(c).tables())
+    run.finish()
     return q.quality_checks_of(written)
 
 
-def fulfillment_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every fulfillment study over the processed line table."""
-    measures = q.processed(spark, data_dir).fulfillment_measures
-    outputs = {
+def fulfillment_report(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write every fulfillment study over the written table of processed lines."""
+    run = start(spark, "fulfillment_report", data_dir, folder)
+    lines = run.write({"order_line_with_inventory": q.processed(spark, data_dir).order_line_with_inventory}, listed=False)
+    measures = fulfillment.fulfillment_measures(lines["order_line_with_inventory"])
+    run.write({
         "fulfillment_measures": measures.select(*fulfillment.MEASURE_COLUMNS),
         "cross_dc_comparison": fulfillment.cross_dc_comparison(measures),
         "product_type_comparison": fulfillment.product_type_comparison(measures),
@@ -80,33 +96,28 @@ def fulfillment_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "stocked_local_vs_remote": fulfillment.stocked_local_vs_remote(measures),
         "delivery_hours_histogram": fulfillment.delivery_hours_histogram(measures),
         "delivery_hours_distribution_profile": fulfillment.delivery_hours_distribution_profile(measures),
-    }
-    return _counts(spark, write_outputs(spark, "fulfillment_report", outputs), "output")
+    })
+    return run.finish()
 
 
-def legacy_package_study(spark: SparkSession, data_dir: str) -> DataFrame:
+def legacy_package_study(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the package master and the two package-hour studies built on it."""
-    c = clean_tables(spark, data_dir)
-    master = write_outputs(
-        spark, "package_master",
-        {"package_master": packages.package_master(c.orders, c.skus, c.inventory, c.network, c.delivery)},
-    )["package_master"]
-    studies = write_outputs(
-        spark, "package_studies",
-        {
-            "post_ship_comparisons": packages.post_ship_comparisons(master),
-            "stock_availability_effect": packages.stock_availability_effect(master),
-        },
-    )
-    return _counts(spark, {"package_master": master, **studies}, "output")
+    run, c = start(spark, "legacy_package_study", data_dir, folder), clean_tables(spark, data_dir)
+    master = packages.package_master(c.orders, c.skus, c.inventory, c.network, c.delivery)
+    master = run.write({"package_master": master})["package_master"]
+    run.write({
+        "post_ship_comparisons": packages.post_ship_comparisons(master),
+        "stock_availability_effect": packages.stock_availability_effect(master),
+    })
+    return run.finish()
 
 
-def promo_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def promo_report(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the promotion line table and every promotion summary built from it."""
+    run, p = start(spark, "promo_report", data_dir, folder), promotions
     orders = cleaning.clean_order_lines(read_raw(spark, data_dir, "order_lines"))
-    promo = write_outputs(spark, "promo_lines", {"promo_lines": promotions.promo_lines(orders)})["promo_lines"]
-    p = promotions
-    outputs = {
+    promo = run.write({"promo_lines": p.promo_lines(orders)})["promo_lines"]
+    run.write({
         "reconcile_summary": p.reconcile_summary(promo),
         "reconcile_bad_ratio": p.reconcile_bad_ratio(promo),
         "discount_pearson": p.discount_pearson(promo),
@@ -121,10 +132,8 @@ def promo_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "seller_discount_pivots": p.seller_discount_pivots(promo),
         "promoted_bin_summary": p.promoted_bin_summary(promo),
         "correlations": p.correlations(promo),
-    }
-    written = write_outputs(spark, "promo_report", outputs)
-    return _counts(spark, {"promo_lines": promo, **written}, "result_name")
-
+    })
+    return run.finish("result_name")
 
 
 MODEL_OUTPUTS = (
@@ -133,24 +142,35 @@ MODEL_OUTPUTS = (
 )
 
 
-def _saved_model(spark: SparkSession, data_dir: str) -> tuple[str, model.RidgeModel]:
-    """Fit the delivery-time model, save it, and load it back for scoring."""
-    path = os.path.join(new_output_folder(spark, "delivery_model"), "model")
+def _save_model(spark: SparkSession, data_dir: str, run: Run) -> model.RidgeModel:
+    """Fit the delivery-time model, save it in the run's folder, and load it back for scoring."""
+    path = os.path.join(run.path, "model")
     model.save_model(spark, q.fitted_model(spark, data_dir), path)
-    return path, model.load_model(spark, path)
+    return model.load_model(spark, path)
 
 
-def delivery_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the modeling sample, fit, evaluation, coefficients, residuals and scored
-    candidates; the fitted model is saved beside them for later scoring."""
-    _saved_model(spark, data_dir)
-    outputs = {name: getattr(q, name)(spark, data_dir) for name in MODEL_OUTPUTS}
-    return _counts(spark, write_outputs(spark, "delivery_model_job", outputs), "output")
+def saved_model(spark: SparkSession, folder: str) -> model.RidgeModel:
+    """The delivery-time model of the latest finished run in a job's folder."""
+    return model.load_model(spark, os.path.join(latest_run(spark, folder), "model"))
+
+
+def delivery_model_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the modeling sample, fit, evaluation, coefficients, residuals and scored candidates.
+
+    The fitted model is saved beside them; ``saved_model`` loads it for later scoring.
+    """
+    run = start(spark, "delivery_model_job", data_dir, folder)
+    _save_model(spark, data_dir, run)
+    run.write({name: getattr(q, name)(spark, data_dir) for name in MODEL_OUTPUTS})
+    return run.finish()
 
 
-def assignment_study(spark: SparkSession, data_dir: str) -> DataFrame:
+def assignment_study(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Score candidates with the saved model, build the decision set, run the three
-    policies and every evaluation, and write each table."""
-    _, loaded = _saved_model(spark, data_dir)
-    study = Study(spark, q.processed(spark, data_dir), loaded)
-    return _counts(spark, write_outputs(spark, "assignment_study", study.outputs()), "output")
+    policies and every evaluation, and write each table; decision lines that a policy
+    leaves without a DC are written as ``unassigned_lines``."""
+    run = start(spark, "assignment_study", data_dir, folder)
+    study = Study(spark, q.processed(spark, data_dir), _save_model(spark, data_dir, run))
+    run.write(study.outputs())
+    run.write({"unassigned_lines": study.unassigned}, listed=False)
+    return run.finish()

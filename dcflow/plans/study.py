@@ -6,9 +6,10 @@ the shared folder); the policies and every evaluation read from them.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dcflow.operators import assignment, balancing, evaluation, model
 from dcflow.plans.pipeline import Processed
@@ -77,6 +78,13 @@ class Study:
             "workload_proxy": self.workload.select(*cols),
         }
 
+    @cached_property
+    def unassigned(self) -> DataFrame:
+        """Decision lines that a policy gives no DC, one row per policy and line."""
+        lines = self.decision.select("order_line_id").distinct()
+        left = [lines.join(df, "order_line_id", "left_anti").select(F.lit(n).alias("policy"), "order_line_id") for n, df in self.policies().items()]
+        return reduce(DataFrame.unionByName, left)
+
     @cached_property
     def comparison(self) -> DataFrame:
         return evaluation.policy_comparison(self.baseline, self.policies())

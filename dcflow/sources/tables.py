@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dcflow.functions.columns import normalize_name, safe_double, to_timestamp_ntz, whole_number
+from dcflow.sources.extracts import find_extract, read_csv_extract
 
 S, L, D, DT, TS = (
     T.StringType(),
@@ -135,15 +136,14 @@ def table_path(data_dir: str, table: str) -> str:
 def read_raw(spark: SparkSession, data_dir: str, table: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw extract and conform it to its declared schema.
 
-    Parquet is read with its own types (projection and filters reach the scan);
-    CSV is read as text with a header and cast by ``conform``.
+    Parquet is read with its own types (projection and filters reach the scan).
+    CSV is found by any of the table's known names, read as text with a header
+    and cast by ``conform``; a row's place in the file gives its ``source_seq``.
     """
     if fmt == "csv":
-        path = os.path.join(data_dir, f"{table}.csv")
-        df = spark.read.options(header=True, inferSchema=False, escape='"').csv(path)
-    else:
-        df = spark.read.parquet(table_path(data_dir, table))
-    return conform(df, table)
+        position = "source_seq" if "source_seq" in RAW_SCHEMAS[table].fieldNames() else None
+        return conform(read_csv_extract(spark, find_extract(spark, data_dir, table), position), table)
+    return conform(spark.read.parquet(table_path(data_dir, table)), table)
 
 
 @dataclass(frozen=True)

@@ -19,9 +19,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from dcflow.functions.columns import clean_text
-from dcflow.sources.sinks import new_output_folder, path_exists
+from dcflow.sources.sinks import path_exists
+from dcflow.streaming.files import progress_folder, start_stream, write_partition
 
 PARTIAL_COLUMNS = ("order_id", "package_id", "ship_out_time", "arr_station_time", "arr_time")
 
@@ -40,20 +42,6 @@ def _partials(batch: DataFrame) -> DataFrame:
     )
 
 
-def _writer(table: str):
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (
-            _partials(batch)
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(table)
-        )
-
-    return write_batch
-
-
 def start_delivery_stream(
     spark: SparkSession,
     source: str,
@@ -61,24 +49,17 @@ def start_delivery_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-):
+) -> StreamingQuery:
     """Start the stream from ``source`` (Parquet files) into the partial table ``table``.
 
     Progress lives in ``checkpoint``; restarting with the same folders resumes
     after the last committed batch.
     """
-    schema = spark.read.parquet(source).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(source):
-        # A single-file extract: watch its folder, admitting only that file name.
-        reader = reader.option("pathGlobFilter", os.path.basename(source))
-        source = os.path.dirname(source)
-    stream = reader.parquet(source)
-    writer = stream.writeStream.foreachBatch(_writer(table)).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        write_partition(_partials(batch), table, batch_id=batch_id)
+
+    return start_stream(spark, source, write_batch, checkpoint, max_files_per_trigger, available_now)
 
 
 def timeline_from_partials(spark: SparkSession, table: str) -> DataFrame:
@@ -111,9 +92,12 @@ def compact_partials(spark: SparkSession, table: str, target: str) -> None:
     merged.withColumn("batch_id", F.lit(-1).cast("long")).write.mode("overwrite").partitionBy("batch_id").parquet(target)
 
 
-def delivery_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the stream over a folder's delivery records until caught up; return the timeline."""
-    folder = new_output_folder(spark, "delivery_summary_stream")
+def delivery_summary_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Catch up on a folder's delivery records and return the timeline of all read so far.
+
+    A later call with the same ``folder`` reads only records added since.
+    """
+    folder = folder or progress_folder(spark, "delivery_summary_stream", data_dir, "delivery")
     table = os.path.join(folder, "partials")
     query = start_delivery_stream(
         spark, os.path.join(data_dir, "delivery.parquet"), table, os.path.join(folder, "checkpoint")

@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from dcflow.operators import cleaning, facts
 from dcflow.plans.pipeline import clean_tables
-from dcflow.sources.sinks import new_output_folder, path_exists
+from dcflow.sources.sinks import path_exists
 from dcflow.sources.tables import conform
 from dcflow.streaming.delivery import _partials, merge_partials, timeline_from_partials
+from dcflow.streaming.files import progress_folder, start_stream, write_partition
 
 FACT_BUCKETS = 64
 
@@ -73,32 +74,15 @@ class FactStream:
 
     def _write_lines(self, batch: DataFrame, batch_id: int) -> None:
         cleaned = cleaning.clean_order_lines(conform(batch, "order_lines"))
-        cleaned.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch_id").parquet(self.lines)
+        write_partition(cleaned, self.lines, batch_id=batch_id)
         self.refresh(self.spark.read.parquet(self.lines).where(F.col("batch_id") == batch_id).select("order_id"))
 
     def _write_delivery(self, batch: DataFrame, batch_id: int) -> None:
-        _partials(batch).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch_id").parquet(self.delivery)
+        write_partition(_partials(batch), self.delivery, batch_id=batch_id)
         self.refresh(self.spark.read.parquet(self.delivery).where(F.col("batch_id") == batch_id).select("order_id"))
 
     def _stream(self, source: str, name: str, handler, max_files: int | None):
-        schema = self.spark.read.parquet(source).schema
-        reader = self.spark.readStream.schema(schema)
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
-        if os.path.isfile(source):
-            reader = reader.option("pathGlobFilter", os.path.basename(source))
-            source = os.path.dirname(source)
-        return (
-            reader.parquet(source)
-            .writeStream.foreachBatch(handler)
-            .option("checkpointLocation", os.path.join(self.checkpoints, name))
-            .trigger(availableNow=True)
-            .start()
-        )
+        return start_stream(self.spark, source, handler, os.path.join(self.checkpoints, name), max_files)
 
     def run(self, lines_source: str, delivery_source: str, max_files: int | None = None) -> None:
         """Catch up on both sources, one stream after the other (one writer of the fact at a time)."""
@@ -110,9 +94,13 @@ class FactStream:
         return self.spark.read.parquet(self.fact).select(*facts.FACT_COLUMNS)
 
 
-def order_line_fact_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the incremental fact over a folder's extracts until caught up; return the fact."""
+def order_line_fact_incremental(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Catch up on a folder's extracts and return the fact of all records read so far.
+
+    A later call with the same ``folder`` reads only records added since.
+    """
     c = clean_tables(spark, data_dir)
-    job = FactStream(spark, new_output_folder(spark, "order_line_fact_incremental"), c.users, c.skus)
+    folder = folder or progress_folder(spark, "order_line_fact_incremental", data_dir, "order_lines")
+    job = FactStream(spark, folder, c.users, c.skus)
     job.run(os.path.join(data_dir, "order_lines.parquet"), os.path.join(data_dir, "delivery.parquet"))
     return job.table()

@@ -1,0 +1,33 @@
+"""Promise tracker: late and repeated records, restarts, merged logs."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+from sql import assert_same
+
+from dcflow.streaming import promises
+from dcflow.streaming.promises import PROMISE_STATUS_SQL, PromiseTracker, promise_tracker_stream
+
+
+@pytest.mark.parametrize("merge_after", [1, 50])
+def test_appended_records_in_any_split(spark, data_root, tmp_path, monkeypatch, merge_after):
+    monkeypatch.setattr(promises, "MERGE_AFTER", merge_after)
+    data, whole = str(tmp_path / "in"), os.path.join(data_root, "sf0.001")
+    tracker = PromiseTracker(spark, str(tmp_path / "tracker"))
+    paths = [os.path.join(data, f"{t}.parquet") for t in ("order_lines", "delivery")]
+    for seed in range(3):  # each restart finds other records, some of them again
+        for path in paths:
+            rows = spark.read.parquet(os.path.join(whole, os.path.basename(path)))
+            part = rows.where(f"pmod(xxhash64(struct(*)), 3) <= {seed}").repartition(2)
+            part.write.mode("append").parquet(path)
+        tracker = PromiseTracker(spark, str(tmp_path / "tracker"))
+        tracker.run(*paths, max_files=1)
+    assert_same(tracker.status(), whole, PROMISE_STATUS_SQL, ["order_id"])
+
+
+def test_second_call_goes_on(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    assert_same(promise_tracker_stream(spark, folder), folder, PROMISE_STATUS_SQL, ["order_id"])
+    assert_same(promise_tracker_stream(spark, folder), folder, PROMISE_STATUS_SQL, ["order_id"])
