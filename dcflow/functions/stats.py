@@ -346,3 +346,23 @@ def global_rank(df: DataFrame, order_cols: list[str], name: str) -> DataFrame:
     off = spark.createDataFrame(offsets, "_pid int, _off long, _first long")
     out = ordered.join(F.broadcast(off), "_pid")
     return out.withColumn(name, F.col("_off") + F.col("_mid") - F.col("_first") + 1).drop("_pid", "_mid", "_off", "_first")
+
+
+def running_totals(df: DataFrame, order_cols: list, sums: dict[str, Column]) -> DataFrame:
+    """Add whole-number sums over all rows up to each one in a total order.
+
+    The sort deals the rows to partitions by range; each adds up its own rows
+    and the totals of all earlier partitions (a table of one row per partition).
+    """
+    ordered = df.orderBy(*order_cols).select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
+    ordered = materialize(ordered.withColumns(sums))
+    totals = ordered.groupBy("_pid").agg(*[F.sum(c).alias(c) for c in sums]).orderBy("_pid").collect()
+    offsets, before = [], [0] * len(sums)
+    for pid, *own in totals:
+        offsets.append((pid, *before))
+        before = [a + b for a, b in zip(before, own, strict=True)]
+    names = [f"_{c}_before" for c in sums]
+    offset = df.sparkSession.createDataFrame(offsets, ", ".join(["_pid int", *[f"{c} long" for c in names]]))
+    own = Window.partitionBy("_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0)
+    upto = {c: F.sum(c).over(own) + F.col(n) for c, n in zip(sums, names, strict=True)}
+    return ordered.join(F.broadcast(offset), "_pid").withColumns(upto).drop("_pid", "_mid", *names)

@@ -69,13 +69,18 @@ FROM inventory
 """
 
 
-def clean_inventory(raw: DataFrame) -> DataFrame:
-    """One row per (day, DC, SKU) present, nulls as values; each marked available."""
-    df = raw.select(
+def inventory_rows(raw: DataFrame) -> DataFrame:
+    """Stock records with day, DC and trimmed SKU, repeated ones included."""
+    return raw.select(
         F.to_date("date").alias("date"),
         F.col("dc_id"),
         clean_text("sku_id").alias("sku_id"),
     )
+
+
+def clean_inventory(raw: DataFrame) -> DataFrame:
+    """One row per (day, DC, SKU) present, nulls as values; each marked available."""
+    df = inventory_rows(raw)
     # A distinct on the three keys is a partial (map-side) aggregate, then one shuffle.
     return df.dropDuplicates(["date", "dc_id", "sku_id"]).withColumn("inventory_available", F.lit(1).cast("long"))
 
@@ -109,13 +114,18 @@ SKU_COLUMNS = (
 )
 
 
+def sku_rows(raw: DataFrame) -> DataFrame:
+    """Catalogue rows with trimmed text, repeated SKUs included."""
+    return _text_columns(raw, SKU_TEXT).select(*SKU_COLUMNS)
+
+
 def clean_skus(raw: DataFrame) -> DataFrame:
     """One row per SKU: the row with the smallest ``source_seq`` wins whole.
 
     ``min_by`` over a struct is a partial aggregate, so even a SKU listed on a
     huge number of rows is reduced map-side before its single final merge.
     """
-    df = _text_columns(raw, SKU_TEXT).where(F.col("sku_id").isNotNull())
+    df = sku_rows(raw).where(F.col("sku_id").isNotNull())
     rest = [c for c in SKU_COLUMNS if c != "sku_id"]
     first = df.groupBy("sku_id").agg(
         F.min_by(F.struct(*rest), F.col("source_seq")).alias("_first")

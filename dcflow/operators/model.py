@@ -11,7 +11,7 @@ driver. Scoring is a single linear ``Column`` expression.
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -84,18 +84,14 @@ def _missing(c: str) -> Column:
     return F.col(c).isNull().cast("long")
 
 
-def modeling_sample(lines: DataFrame, preset: Preset = ANALYSIS) -> DataFrame:
-    """Delivered lines with 0 < hours <= 240, numeric features, missing flags and log target."""
-    hours = F.col("hours_to_delivery")
-    cond = (hours > MIN_HOURS_EXCLUSIVE) & (hours <= MAX_HOURS)
-    if preset.require_logged:
-        cond = cond & (F.col("delivery_logged_flag") == 1)
+def line_features(lines: DataFrame, preset: Preset = ANALYSIS) -> DataFrame:
+    """Numeric features, missing flags and log target of order lines, delivered or not."""
     type_col = F.col("type") if preset.sku_type_from_order else F.col("type_sku")
     remote = (
         flag(F.col("dc_ori") != F.col("dc_des")) if preset.recompute_remote else F.col("remote_fulfillment_flag")
     )
     region = F.col("destination_region_id")
-    df = lines.where(cond).select(
+    df = lines.select(
         "order_line_id",
         "hours_to_delivery",
         remote.alias("remote_fulfillment_flag"),
@@ -116,6 +112,15 @@ def modeling_sample(lines: DataFrame, preset: Preset = ANALYSIS) -> DataFrame:
     return df.select(*SAMPLE_COLUMNS)
 
 
+def modeling_sample(lines: DataFrame, preset: Preset = ANALYSIS) -> DataFrame:
+    """Features of delivered lines with 0 < hours <= 240."""
+    hours = F.col("hours_to_delivery")
+    cond = (hours > MIN_HOURS_EXCLUSIVE) & (hours <= MAX_HOURS)
+    if preset.require_logged:
+        cond = cond & (F.col("delivery_logged_flag") == 1)
+    return line_features(lines.where(cond), preset)
+
+
 def hash_digits(col: str, start: int) -> Column:
     """Integer value of 8 hex digits of md5(col), starting at ``start`` (1-based)."""
     return F.conv(F.substring(F.md5(F.col(col).cast("string")), start, 8), 16, 10).cast("long")
@@ -182,6 +187,15 @@ class RidgeModel:
     def from_json(text: str) -> RidgeModel:
         return RidgeModel(**json.loads(text))
 
+    def with_coefficients(self, intercept: float, weights: np.ndarray) -> RidgeModel:
+        """The same preprocessing with other coefficients, given in feature order."""
+        at = np.cumsum([len(NUMERIC_FEATURES), *[len(self.levels[c]) for c in CATEGORICAL_FEATURES]])
+        numeric, *groups = np.split(weights, at[:-1])
+        return replace(
+            self, intercept=float(intercept), coef_numeric=dict(zip(NUMERIC_FEATURES, numeric.tolist(), strict=True)),
+            coef_levels={c: g.tolist() for c, g in zip(CATEGORICAL_FEATURES, groups, strict=True)},
+        )
+
     # -- scoring ------------------------------------------------------------
 
     def design_columns(self) -> list[Column]:
@@ -243,6 +257,13 @@ def _preprocessing(train: DataFrame) -> tuple[dict, dict, dict, dict, dict]:
     return medians, means, scales, modes, levels
 
 
+def unfitted(train: DataFrame, name: str) -> RidgeModel:
+    """A model with filling, scaling and category levels taken from training rows, and no coefficients yet."""
+    medians, means, scales, modes, levels = _preprocessing(train)
+    return RidgeModel(name, 0.0, medians, means, scales, modes, levels, 0.0,
+                      {c: 0.0 for c in NUMERIC_FEATURES}, {c: [0.0] * len(levels[c]) for c in CATEGORICAL_FEATURES})
+
+
 def _gram_by_fold(train: DataFrame, design: list[Column], target: str) -> dict[int, np.ndarray]:
     """Sum of z z' per fold for z = [1, x, y]: one vector aggregate, p-sized result."""
     z = F.array(F.lit(1.0), *design, F.col(target).cast("double"))
@@ -279,9 +300,7 @@ def fit(sample: DataFrame, preset: Preset = ANALYSIS) -> RidgeModel:
     df = add_interactions(sample).withColumn("_train", is_train())
     train = df.where("_train")
     counts = df.agg(F.count_if("_train").alias("tr"), F.count_if(~F.col("_train")).alias("te")).first()
-    medians, means, scales, modes, levels = _preprocessing(train)
-    stub = RidgeModel(preset.name, 0.0, medians, means, scales, modes, levels, 0.0,
-                      {c: 0.0 for c in NUMERIC_FEATURES}, {c: [0.0] * len(levels[c]) for c in CATEGORICAL_FEATURES})
+    stub = unfitted(train, preset.name)
     grams = _gram_by_fold(train, stub.design_columns(), "log_hours_to_delivery")
     total = sum(grams.values())
     cv = {}
@@ -292,18 +311,8 @@ def fit(sample: DataFrame, preset: Preset = ANALYSIS) -> RidgeModel:
             scores.append(_r2_on(gk, b, w))
         cv[repr(float(alpha))] = float(np.mean(scores))
     best = max(preset.alphas, key=lambda a: (cv[repr(float(a))], -a))
-    b, w = _solve(total, best)
-    nn = len(NUMERIC_FEATURES)
-    coef_levels, i = {}, nn
-    for c in CATEGORICAL_FEATURES:
-        coef_levels[c] = [float(v) for v in w[i : i + len(levels[c])]]
-        i += len(levels[c])
-    return RidgeModel(
-        preset=preset.name, alpha=float(best), medians=medians, means=means, scales=scales,
-        modes=modes, levels=levels, intercept=b,
-        coef_numeric={c: float(w[j]) for j, c in enumerate(NUMERIC_FEATURES)},
-        coef_levels=coef_levels, cv_r2=cv, train_rows=int(counts["tr"]), test_rows=int(counts["te"]),
-    )
+    fitted = stub.with_coefficients(*_solve(total, best))
+    return replace(fitted, alpha=float(best), cv_r2=cv, train_rows=int(counts["tr"]), test_rows=int(counts["te"]))
 
 
 def test_predictions(sample: DataFrame, model: RidgeModel) -> DataFrame:

@@ -54,15 +54,15 @@ def seller_type(type_col: Column) -> Column:
     return F.when(type_col == 1, F.lit("1P")).when(type_col == 2, F.lit("3P")).otherwise(F.lit("Unknown"))
 
 
-def promo_lines(orders: DataFrame) -> DataFrame:
-    """Per-line merchandise values, discount totals, price gap, clipped rate and flags."""
+def promo_lines(orders: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per-line merchandise values, discount totals, price gap, clipped rate and flags; ``keep`` names more columns."""
     zero = F.lit(0.0)
     qty = F.coalesce(F.col("quantity"), F.lit(0).cast("long"))
     orig = F.coalesce(F.col("original_unit_price"), zero)
     final = F.coalesce(F.col("final_unit_price"), zero)
     disc = {c: F.coalesce(F.col(c), zero) for c in DISCOUNT_COLUMNS}
     df = orders.select(
-        "source_seq", "order_id", "type",
+        "source_seq", "order_id", "type", *keep,
         qty.alias("quantity"),
         orig.alias("_orig"),
         final.alias("_final"),

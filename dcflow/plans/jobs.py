@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dcflow.operators import cleaning, facts, fulfillment, model, packages, promotions
+from dcflow.operators import audit, cleaning, demand, facts, fulfillment, lateness, model, packages, promotions, sourcing
 from dcflow.plans import queries as q
 from dcflow.plans.pipeline import Clean, Processed, clean_tables
 from dcflow.plans.study import Study
@@ -174,3 +174,52 @@ def assignment_study(spark: SparkSession, data_dir: str, folder: str | None = No
     run.write(study.outputs())
     run.write({"unassigned_lines": study.unassigned}, listed=False)
     return run.finish()
+
+
+def restock_plan(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the replenishment plan of every destination DC and return it."""
+    run, c = start(spark, "restock_plan", data_dir, folder), clean_tables(spark, data_dir)
+    written = run.write({"restock_plan": sourcing.restock_plan(c.orders, c.inventory, c.network)})
+    run.finish()
+    return written["restock_plan"]
+
+
+def promotion_demand_study(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the daily sales panel and the demand slopes estimated from it; return the slopes."""
+    run = start(spark, "promotion_demand_study", data_dir, folder)
+    panel = run.write({"sales_panel": demand.sales_panel(q.clean_order_lines(spark, data_dir))})["sales_panel"]
+    slopes = run.write({"demand_slopes": demand.demand_slopes(panel)})["demand_slopes"]
+    run.finish()
+    return slopes
+
+
+def raw_data_audit(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write every offending row of the raw extracts to a quarantine table, and the report of counts; return the report."""
+    run = start(spark, "raw_data_audit", data_dir, folder)
+    tables = {
+        "order_lines": q.clean_order_lines(spark, data_dir),
+        "delivery": q.clean_delivery(spark, data_dir),
+        "inventory": cleaning.inventory_rows(read_raw(spark, data_dir, "inventory")),
+        "network": q.clean_network(spark, data_dir),
+        "users": q.clean_users(spark, data_dir),
+        "skus": cleaning.sku_rows(read_raw(spark, data_dir, "skus")),
+    }
+    offending = run.write({"quarantine": audit.offending_rows(*tables.values())})["quarantine"]
+    report = run.write({"audit_report": audit.audit_report(offending, tables)})["audit_report"]
+    run.finish()
+    return report
+
+
+def late_delivery_risk(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Fit the lateness model, save it, write its evaluation and the risk of every promised line; return the evaluation.
+
+    ``saved_model`` loads the model, with which ``lateness.late_probability`` scores lines without refitting.
+    """
+    run = start(spark, "late_delivery_risk", data_dir, folder)
+    lines = run.write({"lines": q.processed(spark, data_dir).order_line_with_inventory}, listed=False)["lines"]
+    sample = run.write({"sample": lateness.late_sample(lines)}, listed=False)["sample"]
+    model.save_model(spark, lateness.fit(sample), os.path.join(run.path, "model"))
+    fitted = model.load_model(spark, os.path.join(run.path, "model"))
+    evaluation = run.write({"evaluation": lateness.evaluation(sample, fitted), "risks": lateness.promised_line_risks(lines, fitted)})["evaluation"]
+    run.finish()
+    return evaluation

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dcflow.operators import assignment, balancing, cleaning, evaluation, facts, fulfillment, model, packages, promotions
+from dcflow.operators import assignment, balancing, baskets, cleaning, evaluation, facts, fulfillment, model, packages, promotions, sourcing
 from dcflow.plans.pipeline import clean_tables, processed
 from dcflow.plans.study import Study
 from dcflow.sources.tables import read_raw
@@ -228,6 +228,27 @@ def seller_discount_pivots(spark: SparkSession, data_dir: str) -> DataFrame:
     return promotions.seller_discount_pivots(_promo(spark, data_dir))
 
 
+# ---- baskets and sourcing ------------------------------------------------------
+
+
+def bundle_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.bundle_candidates(clean_order_lines(spark, data_dir))
+
+
+def repeat_purchase_after_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.repeat_purchase_after_promotion(clean_order_lines(spark, data_dir))
+
+
+def avoidable_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = clean_tables(spark, data_dir)
+    return sourcing.avoidable_splits(c.orders, c.inventory, c.network)
+
+
+def dc_outage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = clean_tables(spark, data_dir)
+    return sourcing.dc_outage_impact(c.orders, c.inventory, c.network)
+
+
 # ---- delivery-time model ----------------------------------------------------
 
 _MODELS: dict[tuple[str, str, str], model.RidgeModel] = {}

@@ -13,7 +13,9 @@ def run_sql(data_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     for file in os.listdir(data_dir):
         if file.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {file[:-8]} AS SELECT * FROM read_parquet('{os.path.join(data_dir, file)}')")
+            path = os.path.join(data_dir, file)
+            path += "/*.parquet" if os.path.isdir(path) else ""
+            con.execute(f"CREATE VIEW {file[:-8]} AS SELECT * FROM read_parquet('{path}')")
     return con.execute(sql).df()
 
 
