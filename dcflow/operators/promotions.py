@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dcflow.functions.columns import clip_nullable, round_half_even
-from dcflow.functions.stats import cumulative_before, describe, median
+from dcflow.functions.stats import cumulative_before, describe, median, safe_ratio
 from dcflow.operators.cleaning import DISCOUNT_COLUMNS
 
 # Right-closed discount-rate bins: upper edge and label, in report order
@@ -364,3 +364,38 @@ def promo_results(promo: DataFrame) -> dict[str, DataFrame]:
         "promoted_bin_summary": promoted_bin_summary(promo),
     }
 
+
+
+PROMOTION_ORDER_TIMING_SQL = """
+WITH lines AS (
+    SELECT isodow(order_time) - 1 AS order_weekday, hour(order_time) AS order_hour,
+           coalesce(direct_discount_per_unit, 0) + coalesce(quantity_discount_per_unit, 0) + coalesce(bundle_discount_per_unit, 0) + coalesce(coupon_discount_per_unit, 0) > 0 AS promoted
+    FROM order_lines WHERE order_time IS NOT NULL
+), slots AS (SELECT w AS order_weekday, h AS order_hour FROM range(7) a(w), range(24) b(h)),
+counts AS (
+    SELECT order_weekday, order_hour, count(*) FILTER (promoted) AS promoted_lines, count(*) FILTER (NOT promoted) AS other_lines
+    FROM slots LEFT JOIN lines USING (order_weekday, order_hour) GROUP BY ALL
+), shares AS (SELECT *, promoted_lines / nullif(sum(promoted_lines) OVER (), 0) AS promoted_profile, other_lines / nullif(sum(other_lines) OVER (), 0) AS other_profile FROM counts)
+SELECT *, promoted_lines / nullif(promoted_lines + other_lines, 0) AS promoted_share, promoted_profile / nullif(other_profile, 0) AS timing_index FROM shares
+"""
+
+
+def promotion_order_timing(orders: DataFrame) -> DataFrame:
+    """When in the week promoted and other lines are ordered: one row per weekday (Monday 0) and hour.
+
+    ``timing_index`` above 1 marks hours in which promoted lines are over-represented.
+    """
+    promoted = F.col("discount_total_per_unit") > 0
+    counts = orders.where("order_time is not null").groupBy(
+        F.weekday("order_time").cast("long").alias("order_weekday"), F.hour("order_time").cast("long").alias("order_hour")
+    ).agg(F.count_if(promoted).alias("promoted_lines"), F.count_if(~promoted).alias("other_lines"))
+    slots = orders.sparkSession.range(168).select(F.floor(F.col("id") / 24).alias("order_weekday"), (F.col("id") % 24).alias("order_hour"))
+    rows = slots.join(counts, ["order_weekday", "order_hour"], "left").fillna(0, ["promoted_lines", "other_lines"])
+    whole = Window.partitionBy()  # over the 168 slots
+    p, o = F.col("promoted_lines"), F.col("other_lines")
+    rows = rows.withColumns({
+        "promoted_share": safe_ratio(p, p + o),
+        "promoted_profile": safe_ratio(p, F.sum(p).over(whole)),
+        "other_profile": safe_ratio(o, F.sum(o).over(whole)),
+    })
+    return rows.withColumn("timing_index", safe_ratio(F.col("promoted_profile"), F.col("other_profile")))

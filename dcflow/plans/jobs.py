@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dcflow.operators import audit, cleaning, demand, facts, fulfillment, lateness, model, packages, promotions, sourcing
+from dcflow.operators import audit, cleaning, consolidation, demand, facts, fulfillment, lanes, lateness, model, packages, promotions, sourcing
 from dcflow.plans import queries as q
 from dcflow.plans.pipeline import Clean, Processed, clean_tables
 from dcflow.plans.study import Study
@@ -184,6 +184,33 @@ def restock_plan(spark: SparkSession, data_dir: str, folder: str | None = None)
     return written["restock_plan"]
 
 
+def order_consolidation_plan(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the DC chosen for every order line so that orders ship from as few DCs as possible; return it."""
+    run, c = start(spark, "order_consolidation_plan", data_dir, folder), clean_tables(spark, data_dir)
+    written = run.write({"consolidation_plan": consolidation.order_consolidation_plan(c.orders, c.inventory, c.network)})
+    run.finish()
+    return written["consolidation_plan"]
+
+
+def lane_promise_plan(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the promise that each lane from shipping to destination DC can keep, and return it."""
+    run = start(spark, "lane_promise_plan", data_dir, folder)
+    plan = lanes.lane_promise_plan(q.clean_order_lines(spark, data_dir), q.delivery_summary(spark, data_dir))
+    written = run.write({"promise_plan": plan})
+    run.finish()
+    return written["promise_plan"]
+
+
+def demand_forecast(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the expected daily units per destination DC and product, and the error of each weighting tried; return the forecasts."""
+    run = start(spark, "demand_forecast", data_dir, folder)
+    daily = run.write({"daily_units": demand.daily_units(q.clean_order_lines(spark, data_dir))}, listed=False)["daily_units"]
+    forecasts, errors = demand.demand_forecast(daily)
+    written = run.write({"forecasts": forecasts, "decay_errors": errors})
+    run.finish()
+    return written["forecasts"]
+
+
 def promotion_demand_study(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the daily sales panel and the demand slopes estimated from it; return the slopes."""
     run = start(spark, "promotion_demand_study", data_dir, folder)

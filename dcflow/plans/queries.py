@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dcflow.operators import assignment, balancing, baskets, cleaning, evaluation, facts, fulfillment, model, packages, promotions, sourcing
+from dcflow.operators import assignment, balancing, baskets, cleaning, evaluation, facts, fulfillment, lanes, model, packages, promotions, sourcing
 from dcflow.plans.pipeline import clean_tables, processed
 from dcflow.plans.study import Study
 from dcflow.sources.tables import read_raw
@@ -249,6 +249,21 @@ def dc_outage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return sourcing.dc_outage_impact(c.orders, c.inventory, c.network)
 
 
+# ---- lanes and order timing -------------------------------------------------------
+
+
+def late_delivery_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lanes.late_delivery_sources(clean_order_lines(spark, data_dir), delivery_summary(spark, data_dir))
+
+
+def remote_delay_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lanes.remote_delay_effect(clean_order_lines(spark, data_dir), delivery_summary(spark, data_dir))
+
+
+def promotion_order_timing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return promotions.promotion_order_timing(clean_order_lines(spark, data_dir))
+
+
 # ---- delivery-time model ----------------------------------------------------
 
 _MODELS: dict[tuple[str, str, str], model.RidgeModel] = {}

@@ -1,10 +1,7 @@
 """Live tracking of delivery promises from streams of order lines and package records.
 
-Every batch of either stream is reduced to one row per order and package and
-appended to a log. What is known of an order is the maximum of each column over
-its rows, so repeated, late or reordered records change nothing, and rows may be
-merged in any grouping. Once the log holds many batches it is merged into a
-snapshot, and later reads start from there.
+What is known of an order or package is the maximum of each column over its
+rows, so repeated, late or reordered records change nothing.
 """
 
 from __future__ import annotations
@@ -15,12 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dcflow.operators import cleaning
-from dcflow.sources.sinks import IncompleteTableError, Run, path_exists, read_output
 from dcflow.sources.tables import conform
-from dcflow.streaming.files import progress_folder, start_stream, write_partition
-
-# Batches that the log may hold before it is merged into a snapshot.
-MERGE_AFTER = 50
+from dcflow.streaming.changes import ChangeLog
+from dcflow.streaming.files import progress_folder
 
 _KNOWN = ("deadline", "arrival", "clock")
 
@@ -39,73 +33,25 @@ def line_changes(batch: DataFrame) -> DataFrame:
         F.struct(none.alias("order_id"), F.lit(None).cast("timestamp_ntz").alias("deadline"), F.col("order_time").alias("clock")),
     )
     rows = lines.select(F.explode(rows).alias("r")).select("r.*").where("deadline is not null and order_id is not null or clock is not null")
-    return _merged(rows.withColumns({"package_id": none, "arrival": F.lit(None).cast("timestamp_ntz")}))
+    return rows.withColumns({"package_id": none, "arrival": F.lit(None).cast("timestamp_ntz")})
 
 
 def delivery_changes(batch: DataFrame) -> DataFrame:
     """Latest arrival per order and package."""
     records = cleaning.clean_delivery(conform(batch, "delivery")).where("order_id is not null and package_id is not null")
     none = F.lit(None).cast("timestamp_ntz")
-    return _merged(records.select("order_id", "package_id", F.col("arr_time").alias("arrival"), none.alias("deadline"), none.alias("clock")))
+    return records.select("order_id", "package_id", F.col("arr_time").alias("arrival"), none.alias("deadline"), none.alias("clock"))
 
 
-class PromiseTracker:
-    """The log, snapshots and progress of one tracker, all in ``folder``."""
+class PromiseTracker(ChangeLog):
+    """What is known of every order and package, kept in ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.log = os.path.join(folder, "log")
-        self.snapshots = os.path.join(folder, "snapshots")
-        self.checkpoints = os.path.join(folder, "checkpoints")
+        super().__init__(spark, folder, "order_id string, package_id string, " + ", ".join(f"{c} timestamp_ntz" for c in _KNOWN), _merged)
 
     def run(self, lines: str, delivery: str, max_files: int | None = None) -> None:
-        """Catch up on both sources at once, then merge the log if it has grown long."""
-        queries = [
-            start_stream(
-                self.spark, source, lambda batch, i, name=name, changes=changes: write_partition(changes(batch), self.log, stream=name, batch=i),
-                os.path.join(self.checkpoints, name), max_files,
-            )
-            for source, name, changes in ((lines, "lines", line_changes), (delivery, "delivery", delivery_changes))
-        ]
-        for query in queries:
-            query.awaitTermination()
-        recent = self._recent()
-        if recent is not None and recent.select("stream", "batch").distinct().count() > MERGE_AFTER:
-            self.merge()
-
-    def _merged_batches(self) -> dict[str, int]:
-        """The last batch of each stream that the snapshot holds."""
-        try:
-            return {r.stream: r.batch for r in read_output(self.spark, self.snapshots, "batches").collect()}
-        except IncompleteTableError:
-            return {}
-
-    def _recent(self) -> DataFrame | None:
-        """The log's rows that no snapshot holds."""
-        if not path_exists(self.spark, self.log):
-            return None
-        log = self.spark.read.parquet(self.log)
-        for stream, batch in self._merged_batches().items():
-            log = log.where((F.col("stream") != stream) | (F.col("batch") > batch))
-        return log
-
-    def known(self) -> DataFrame:
-        """Everything known per order and package."""
-        recent = self._recent()
-        if recent is None:
-            columns = ", ".join(f"{c} timestamp_ntz" for c in _KNOWN)
-            return self.spark.createDataFrame([], f"order_id string, package_id string, {columns}")
-        rows = recent.drop("stream", "batch")
-        if self._merged_batches():
-            rows = rows.unionByName(read_output(self.spark, self.snapshots, "known"))
-        return _merged(rows)
-
-    def merge(self) -> None:
-        """Write a snapshot of everything known so far."""
-        last = self.spark.read.parquet(self.log).groupBy("stream").agg(F.max("batch").alias("batch"))
-        run = Run(self.spark, self.snapshots)
-        run.write({"known": self.known(), "batches": last})
-        run.finish()
+        """Catch up on both sources."""
+        self.catch_up({"lines": (lines, line_changes), "delivery": (delivery, delivery_changes)}, max_files)
 
     def status(self) -> DataFrame:
         """One row per order with a promise: its deadline, packages and status.
@@ -114,7 +60,7 @@ class PromiseTracker:
         ``on_time`` or ``late``; otherwise ``overdue`` once an order line was placed
         anywhere after the deadline, and ``open`` until then.
         """
-        known = self.known()
+        known = self.state()
         clock = known.agg(F.max("clock")).first()[0]
         orders = known.where("order_id is not null").groupBy("order_id").agg(
             F.max("deadline").alias("deadline"), F.count("package_id").alias("packages"),

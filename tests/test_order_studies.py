@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from sql import assert_same
 
-from dcflow.operators import audit, baskets, demand, sourcing
+from dcflow.operators import audit, baskets, demand, lanes, promotions, sourcing
 from dcflow.plans import jobs, queries
 from dcflow.sources.sinks import job_folder, latest_run, read_output
 from dcflow.sources.tables import RAW_SCHEMAS
@@ -22,6 +22,11 @@ STUDIES = [
     (jobs.restock_plan, sourcing.RESTOCK_PLAN_SQL, ["dc_des", "sku_id"]),
     (jobs.promotion_demand_study, demand.DEMAND_SLOPES_SQL, ["seller_type"]),
     (jobs.raw_data_audit, audit.RAW_DATA_AUDIT_SQL, ["table_name", "rule"]),
+    (queries.late_delivery_sources, lanes.LATE_DELIVERY_SOURCES_SQL, ["dc_ori", "stage"]),
+    (jobs.lane_promise_plan, lanes.LANE_PROMISE_PLAN_SQL, ["dc_ori", "dc_des"]),
+    (queries.remote_delay_effect, lanes.REMOTE_DELAY_EFFECT_SQL, ["destination"]),
+    (queries.promotion_order_timing, promotions.PROMOTION_ORDER_TIMING_SQL, ["order_weekday", "order_hour"]),
+    (jobs.demand_forecast, demand.DEMAND_FORECAST_SQL, ["dc_des", "sku_id"]),
 ]
 
 
@@ -57,7 +62,9 @@ def odd_dir(spark, tmp_path_factory):
 @pytest.mark.parametrize(("study", "sql", "keys"), STUDIES, ids=lambda v: getattr(v, "__name__", ""))
 def test_study_equals_sql(spark, data_root, study, sql, keys):
     folder = os.path.join(data_root, "sf0.01")
-    assert_same(study(spark, folder), folder, sql, keys)
+    found = study(spark, folder)
+    assert not found.isEmpty()
+    assert_same(found, folder, sql, keys)
 
 
 @pytest.mark.parametrize(("study", "sql", "keys"), STUDIES, ids=lambda v: getattr(v, "__name__", ""))
