@@ -54,10 +54,10 @@ def _terms(hashes: np.ndarray, items: Items) -> tuple[np.ndarray, np.ndarray]:
 
 def _product(rows: DataFrame, right: np.ndarray, items: Items) -> np.ndarray:
     """(A'A) times ``right`` for the TF-IDF matrix A of the rows, summed over all tasks."""
-    held = rows.sparkSession.sparkContext.broadcast((right, items))
+    held = rows.sparkSession.sparkContext.broadcast((right, *items))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        right, items = held.value
+        right, items = held.value[0], Items(*held.value[1:])
         total = np.zeros_like(right)
         for part in (part for batch in batches for part in slices(batch)):
             words = split_words(part.column("text"))
@@ -99,13 +99,14 @@ def prepare(docs: DataFrame, benchmark: DataFrame) -> Items:
     terms, maybe = np.unique(words.hashes), np.zeros(1 << 20, bool)
     maybe[(terms & _MASK).astype(np.int64)] = True
     items = Items([rows["item_id"][i].as_py() for i in keep], terms, maybe, np.ones(len(terms)), np.zeros((len(terms), 1)), np.zeros((0, 1)), np.zeros(0, np.int64), [own[i] for i in keep])
-    held = docs.sparkSession.sparkContext.broadcast(items)
+    held = docs.sparkSession.sparkContext.broadcast(tuple(items))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, n = np.zeros(len(held.value.terms) + 1, np.int64), 0
+        items = Items(*held.value)
+        total, n = np.zeros(len(items.terms) + 1, np.int64), 0
         for part in (part for batch in batches for part in slices(batch)):
             words = split_words(part.column("text"))
-            at, term = _terms(words.hashes, held.value)
+            at, term = _terms(words.hashes, items)
             pairs = np.unique(words.rows[at] * len(total) + term)
             total += np.bincount(pairs % len(total), minlength=len(total))
             n += part.num_rows
@@ -149,11 +150,11 @@ def find_leaks(docs: DataFrame, items: Items) -> DataFrame:
     words found in order) and ``answer`` (its last words stand there), one row
     per document and item. Texts that are null or empty give no row.
     """
-    held = docs.sparkSession.sparkContext.broadcast(items)
+    held = docs.sparkSession.sparkContext.broadcast(tuple(items))
     half = PASSAGE // 2
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = held.value
+        items = Items(*held.value)
         for part in (part for batch in batches for part in slices(batch)):
             words = split_words(part.column("text"))
             at, term = _terms(words.hashes, items)

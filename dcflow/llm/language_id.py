@@ -9,6 +9,7 @@ the model gives on text of its own language.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -141,9 +142,9 @@ def train(labelled: DataFrame) -> Model:
     if not languages:
         return Model([], [], [], [], np.zeros(0))
     rates = labelled.sparkSession.createDataFrame(
-        [(k, int(min(1, TRAINING_TEXTS / sizes[k]) * (1 << 20)), i) for i, k in enumerate(languages)], "lang string, rate long, at int"
+        [(k, math.ceil(min(1, TRAINING_TEXTS / sizes[k]) * (1 << 40)), i) for i, k in enumerate(languages)], "lang string, rate long, at int"
     )
-    sample = labelled.join(F.broadcast(rates), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.col("rate"))
+    sample = labelled.join(F.broadcast(rates), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < F.col("rate"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in slices(batch)):
@@ -181,11 +182,12 @@ def train(labelled: DataFrame) -> Model:
 
 def _measure(labelled: DataFrame, model: Model) -> DataFrame:
     """Bits per character of labelled texts in the model of their own language."""
-    held = labelled.sparkSession.sparkContext.broadcast(model)
+    held = labelled.sparkSession.sparkContext.broadcast(tuple(model))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = Model(*held.value)
         for part in (part for batch in batches for part in slices(batch)):
-            cost, length = _text_costs(held.value, part.column("text"))
+            cost, length = _text_costs(model, part.column("text"))
             own = cost[np.arange(len(cost)), part.column("at").to_numpy()]
             yield pa.RecordBatch.from_arrays([part.column("lang"), pa.array(own), pa.array(length)], names=["lang", "bits", "characters"])
 
@@ -201,11 +203,11 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     nothing was learned; these are not accepted. Text much less likely than its
     language's usual text is not accepted either. Other columns are ignored.
     """
-    held = docs.sparkSession.sparkContext.broadcast(model)
+    held = docs.sparkSession.sparkContext.broadcast(tuple(model))
     rows = docs.select("doc_id", "text", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = held.value
+        model = Model(*held.value)
         for part in (part for batch in batches for part in slices(batch)):
             known = part.column("letters").to_numpy(zero_copy_only=False) & bool(model.languages)
             name, score, accepted = np.full(len(known), UNKNOWN, object), np.zeros(len(known)), np.zeros(len(known), bool)
