@@ -1,7 +1,9 @@
 """Corpus cleaning as a chain of stages over the documents table.
 
 Each stage takes (spark, docs, data_dir) and returns what the next one reads:
-``run`` writes every stage's result as Parquet and reads it again.
+``run`` writes every stage's result as Parquet and reads it again. Stages know
+documents by their doc_id: rows without one are dropped by the first stage, and
+of rows that share one all go or all stay.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from dcflow.sources.sinks import materialize
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language the models reject."""
+    """Drop documents whose language the models reject, and those without a doc_id."""
     accepted = language_id.identify(docs, language_id.train(docs)).where("accepted").select("doc_id").distinct()
     return docs.join(accepted, "doc_id", "left_semi")
 
