@@ -284,3 +284,53 @@ def table_profile_row(df: DataFrame, table_name: str) -> DataFrame:
 def availability_counts(candidates: DataFrame) -> DataFrame:
     """Candidate rows per stock availability value, null included."""
     return candidates.groupBy("inventory_available").agg(F.count(F.lit(1)).cast("long").alias("candidate_rows"))
+
+
+# The processed tables stated in SQL over the raw ones.
+_FACT_SQL = """
+WITH summary AS (
+    SELECT nullif(nullif(nullif(trim(order_id), ''), 'nan'), 'None') AS order_id, min(ship_out_time) AS first_ship_out_time, max(arr_time) AS final_arrival_time,
+           count(DISTINCT nullif(nullif(nullif(trim(package_id), ''), 'nan'), 'None')) AS package_count FROM delivery GROUP BY 1
+), lines AS (
+    SELECT * REPLACE (nullif(nullif(nullif(trim(order_id), ''), 'nan'), 'None') AS order_id, nullif(nullif(nullif(trim(user_id), ''), 'nan'), 'None') AS user_id,
+                      nullif(nullif(nullif(trim(sku_id), ''), 'nan'), 'None') AS sku_id,
+                      CAST(CASE WHEN regexp_full_match(trim(promise), '[+-]?[0-9]+(\\.0*)?') THEN CAST(trim(promise) AS DOUBLE) END AS BIGINT) AS promise),
+           coalesce(direct_discount_per_unit, 0) + coalesce(quantity_discount_per_unit, 0) + coalesce(bundle_discount_per_unit, 0) + coalesce(coupon_discount_per_unit, 0) AS discount
+    FROM order_lines
+), buyers AS (SELECT DISTINCT nullif(nullif(nullif(trim(user_id), ''), 'nan'), 'None') AS user_id, user_level, plus, city_level, purchase_power FROM users),
+products AS (SELECT nullif(nullif(nullif(trim(sku_id), ''), 'nan'), 'None') AS sku_id, arg_min(coalesce(type, -1), source_seq) AS type_sku FROM skus GROUP BY 1),
+fact AS (
+    SELECT order_id || '_' || sku_id || '_' || (row_number() OVER (PARTITION BY order_id, sku_id ORDER BY source_seq) - 1) AS order_line_id,
+           source_seq, order_id, user_id, sku_id, order_date, order_time, quantity, type, nullif(type_sku, -1) AS type_sku, promise, dc_ori, dc_des,
+           user_level, plus, city_level, purchase_power, package_count, first_ship_out_time, final_arrival_time,
+           quantity * original_unit_price AS gross_merchandise_value, quantity * final_unit_price AS net_merchandise_value,
+           discount / nullif(original_unit_price, 0) AS discount_rate, CAST(discount > 0 AS INT) AS is_discounted, CAST(dc_ori <> dc_des AS INT) AS remote_fulfillment_flag,
+           hour(order_time) AS order_hour, isodow(order_time) - 1 AS order_weekday, CAST(coalesce(isodow(order_time) > 5, false) AS INT) AS order_weekend_flag,
+           promise AS promise_days, CAST(package_count IS NOT NULL AS INT) AS delivery_logged_flag,
+           (epoch_us(first_ship_out_time) - epoch_us(order_time)) / 3.6e9 AS hours_to_ship, (epoch_us(final_arrival_time) - epoch_us(order_time)) / 3.6e9 AS hours_to_delivery
+    FROM lines LEFT JOIN summary USING (order_id) LEFT JOIN buyers USING (user_id) LEFT JOIN products USING (sku_id)
+)
+"""
+ORDER_LINE_FACT_SQL = _FACT_SQL + "SELECT * FROM fact"
+
+_STOCK_SQL = _FACT_SQL + """
+, stock AS (SELECT DISTINCT CAST(date AS DATE) AS day, dc_id, nullif(nullif(nullif(trim(sku_id), ''), 'nan'), 'None') AS sku_id FROM inventory),
+regions AS (SELECT DISTINCT region_id, dc_id FROM network)
+"""
+ORDER_LINE_WITH_INVENTORY_SQL = _STOCK_SQL + """
+, stocked AS (
+    SELECT order_line_id, r.region_id AS destination_region_id, remote_fulfillment_flag, hours_to_delivery,
+           CAST(EXISTS (FROM stock s WHERE s.day = order_date AND s.sku_id = f.sku_id AND s.dc_id = dc_des) AS INT) AS inventory_at_dc_des,
+           CAST(EXISTS (FROM stock s WHERE s.day = order_date AND s.sku_id = f.sku_id AND s.dc_id = dc_ori) AS INT) AS inventory_at_dc_ori,
+           (SELECT count(*) FROM stock s JOIN regions n USING (dc_id) WHERE s.day = order_date AND s.sku_id = f.sku_id AND n.region_id = r.region_id) AS num_available_dcs_in_region
+    FROM fact f LEFT JOIN regions r ON r.dc_id = dc_des
+)
+SELECT *, CAST(num_available_dcs_in_region > 0 AS INT) AS any_inventory_in_region,
+       CAST(inventory_at_dc_des = 1 AND remote_fulfillment_flag = 1 AS INT) AS local_available_but_remote_shipped FROM stocked
+"""
+ASSIGNMENT_CANDIDATES_SQL = _STOCK_SQL + """
+SELECT order_line_id, order_id, f.sku_id, user_id, order_date, dc_des, dc_ori, r.region_id AS destination_region_id, c.dc_id AS candidate_dc,
+       1 AS candidate_in_destination_region_flag, CAST(c.dc_id <> dc_des AS INT) AS candidate_remote_flag, CAST(s.dc_id IS NOT NULL AS INT) AS inventory_available
+FROM fact f LEFT JOIN regions r ON r.dc_id = dc_des LEFT JOIN regions c USING (region_id)
+LEFT JOIN stock s ON s.day = order_date AND s.sku_id = f.sku_id AND s.dc_id = c.dc_id
+"""

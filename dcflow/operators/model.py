@@ -3,7 +3,7 @@
 Fitting never moves rows to the driver. Preprocessing statistics (medians,
 modes, means, deviations, category levels) are aggregates, and the regression
 needs only the cross-product sums of ``z = [1, x, y]`` per cross-validation
-fold: one ``Summarizer`` pass of a (p+2)^2 vector grouped by fold. Every
+fold, which tasks multiply batch by batch. Every
 penalty and every fold is then solved from those feature-sized matrices on the
 driver. Scoring is a single linear ``Column`` expression.
 """
@@ -11,11 +11,11 @@ driver. Scoring is a single linear ``Column`` expression.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass, field, replace
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -265,13 +265,25 @@ def unfitted(train: DataFrame, name: str) -> RidgeModel:
 
 
 def _gram_by_fold(train: DataFrame, design: list[Column], target: str) -> dict[int, np.ndarray]:
-    """Sum of z z' per fold for z = [1, x, y]: one vector aggregate, p-sized result."""
-    z = F.array(F.lit(1.0), *design, F.col(target).cast("double"))
-    outer = F.flatten(F.transform(z, lambda a: F.transform(z, lambda b: a * b)))
-    df = train.select(fold_of().alias("_fold"), array_to_vector(outer).alias("_zz"))
-    rows = df.groupBy("_fold").agg(vector_to_array(Summarizer.sum(F.col("_zz"))).alias("_s")).collect()
+    """Sum of z z' per fold for z = [1, x, y]: tasks multiply whole batches, only their sums are shuffled."""
     m = len(design) + 2
-    return {int(r["_fold"]): np.array(r["_s"], dtype=float).reshape(m, m) for r in rows}
+    rows = train.select(fold_of().alias("fold"), F.array(F.lit(1.0), *design, F.col(target).cast("double")).alias("z"))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((FOLDS, m, m))
+        for batch in batches:
+            z, fold = batch.column("z").flatten().to_numpy().reshape(-1, m), batch.column("fold").to_numpy()
+            for k in range(FOLDS):
+                own = z[fold == k]
+                total[k] += own.T @ own
+        fold, place = np.divmod(np.arange(total.size), m * m)
+        yield pa.RecordBatch.from_pydict({"fold": fold, "place": place, "value": total.ravel()})
+
+    sums = rows.mapInArrow(add, "fold long, place long, value double").groupBy("fold", "place").agg(F.sum("value")).collect()
+    out: dict[int, np.ndarray] = {}
+    for fold, place, value in sums:
+        out.setdefault(fold, np.zeros(m * m))[place] = value
+    return {k: g.reshape(m, m) for k, g in sorted(out.items()) if g[0]}
 
 
 def _solve(g: np.ndarray, alpha: float) -> tuple[float, np.ndarray]:

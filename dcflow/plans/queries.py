@@ -62,13 +62,16 @@ def join_cardinality_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.join_cardinality_check(c.users, c.skus, c.network)
 
 
+# Columns of the line table with stock features, its fact columns aside.
+LINE_STOCK_COLUMNS = ("order_line_id", *facts.INVENTORY_FEATURE_COLUMNS, "remote_fulfillment_flag", "hours_to_delivery")
+
+
 def order_line_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return _select(processed(spark, data_dir).order_line_fact, facts.FACT_COLUMNS)
 
 
 def order_line_with_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    cols = ("order_line_id", *facts.INVENTORY_FEATURE_COLUMNS, "remote_fulfillment_flag", "hours_to_delivery")
-    return _select(processed(spark, data_dir).order_line_with_inventory, cols)
+    return _select(processed(spark, data_dir).order_line_with_inventory, LINE_STOCK_COLUMNS)
 
 
 def assignment_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +97,8 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = {
         "orders": c.orders, "delivery": c.delivery, "inventory": c.inventory,
         "network": c.network, "users": c.users, "skus": c.skus, **p.tables(),
+        "order_line_fact": _select(p.order_line_fact, facts.FACT_COLUMNS),
+        "order_line_with_inventory": _select(p.order_line_with_inventory, LINE_STOCK_COLUMNS),
     }
     return reduce(DataFrame.unionByName, [facts.table_profile_row(df, n) for n, df in tables.items()])
 
