@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from dcflow.functions.columns import flag, hours_between
 from dcflow.functions.stats import equal_width_histogram, exact_quantiles, join_one_row, median, rank_sum_test
+from dcflow.operators.facts import ORDER_LINE_WITH_INVENTORY_SQL
 
 TIMING_MIN_HOURS = 0.0
 TIMING_MAX_HOURS = 240.0
@@ -270,3 +271,52 @@ def dc_daily_fulfillment(lines: DataFrame) -> DataFrame:
         "dc_ori", "order_date", "lines", "remote_lines", "avoidable_remote_lines", "timed_lines",
         "median_hours_to_delivery", "mean_hours_to_delivery",
     )
+
+
+# The studies stated in SQL over the raw tables. Ranks are mid-ranks; the tests' p-values are not part of it.
+_MEASURES_SQL = ORDER_LINE_WITH_INVENTORY_SQL.replace("SELECT *, CAST(num", ", flags AS (SELECT *, CAST(num", 1) + """
+), measures AS (
+    SELECT f.order_line_id, f.dc_ori, f.order_date, f.type_sku AS product_type, coalesce(f.remote_fulfillment_flag, 0) AS is_cross_dc, inventory_at_dc_des,
+           coalesce(local_available_but_remote_shipped, 0) AS avoidable, f.hours_to_delivery AS hours, 24 * f.promise_days AS promise_hours,
+           (epoch_us(final_arrival_time) - epoch_us(first_ship_out_time)) / 3.6e9 AS post_ship_hours, coalesce(f.hours_to_delivery BETWEEN 0 AND 240, false) AS timed
+    FROM fact f JOIN flags USING (order_line_id)
+)
+"""
+
+
+def _rank_sum_sql(x: str, y: str, names: str) -> str:
+    """Lines, medians and rank sum statistic of two groups of timed lines."""
+    return _MEASURES_SQL + f"""
+, pair AS (SELECT hours, ({x}) AS first FROM measures WHERE timed AND (({x}) OR ({y}))),
+ranked AS (SELECT *, rank() OVER (ORDER BY hours) + (count(*) OVER (PARTITION BY hours) - 1) / 2 AS place FROM pair)
+SELECT count(*) FILTER (first) AS {names.split()[0]}_lines, count(*) FILTER (NOT first) AS {names.split()[1]}_lines,
+       median(hours) FILTER (first) AS {names.split()[0]}_median_hours, median(hours) FILTER (NOT first) AS {names.split()[1]}_median_hours,
+       sum(place) FILTER (first) - count(*) FILTER (first) * (count(*) FILTER (first) + 1) / 2 AS u_statistic FROM ranked
+"""
+
+
+CROSS_DC_COMPARISON_SQL = _rank_sum_sql("is_cross_dc = 0", "is_cross_dc = 1", "same_dc cross_dc")
+PRODUCT_TYPE_COMPARISON_SQL = _rank_sum_sql("product_type = 1", "product_type = 2", "type1 type2")
+STOCKED_LOCAL_VS_REMOTE_SQL = _rank_sum_sql(
+    "inventory_at_dc_des = 1 AND is_cross_dc = 0", "inventory_at_dc_des = 1 AND is_cross_dc = 1", "local remote"
+)
+PROMISE_ATTAINMENT_SQL = _MEASURES_SQL + """
+, gaps AS (SELECT hours - promise_hours AS gap FROM measures WHERE timed AND promise_hours IS NOT NULL)
+SELECT status, count(*) FILTER ((gap > 0) = (status = 'Late')) AS lines, count(*) FILTER ((gap > 0) = (status = 'Late')) / count(*) AS share, avg(gap) AS mean_gap_hours
+FROM gaps, (VALUES ('On Time / Early'), ('Late')) s(status) GROUP BY status
+"""
+INVENTORY_GROUP_PERFORMANCE_SQL = _MEASURES_SQL + """
+, grouped AS (SELECT hours, CASE WHEN avoidable = 1 THEN 3 WHEN inventory_at_dc_des = 1 AND is_cross_dc = 0 THEN 2 ELSE 1 END AS group_order FROM measures WHERE timed)
+SELECT inventory_group, group_order, count(hours) AS lines, median(hours) AS median_hours, avg(hours) AS mean_hours
+FROM (VALUES ('No dest-DC inventory recorded', 1), ('Dest DC available, local fulfilled', 2), ('Dest DC available, remote fulfilled', 3)) g(inventory_group, group_order)
+LEFT JOIN grouped USING (group_order) GROUP BY ALL
+"""
+MISSING_PROFILE_SQL = _MEASURES_SQL + """
+SELECT count(*) AS lines, count(*) - count(hours) AS missing_delivery_hours, count(*) - count(post_ship_hours) AS missing_post_ship_hours,
+       count(*) - count(promise_hours) AS missing_promise_hours, count(*) FILTER (timed) AS timing_sample_lines FROM measures
+"""
+DC_DAILY_FULFILLMENT_SQL = _MEASURES_SQL + """
+SELECT dc_ori, order_date, count(*) AS lines, count(*) FILTER (is_cross_dc = 1) AS remote_lines, count(*) FILTER (avoidable = 1) AS avoidable_remote_lines,
+       count(*) FILTER (timed) AS timed_lines, median(hours) FILTER (timed) AS median_hours_to_delivery, avg(hours) FILTER (timed) AS mean_hours_to_delivery
+FROM measures WHERE dc_ori IS NOT NULL AND order_date IS NOT NULL GROUP BY dc_ori, order_date
+"""

@@ -399,3 +399,66 @@ def promotion_order_timing(orders: DataFrame) -> DataFrame:
         "other_profile": safe_ratio(o, F.sum(o).over(whole)),
     })
     return rows.withColumn("timing_index", safe_ratio(F.col("promoted_profile"), F.col("other_profile")))
+
+
+# The promotion lines and their summaries stated in SQL over the raw order lines.
+_PROMO_SQL = """
+WITH lines AS (
+    SELECT source_seq, nullif(nullif(nullif(trim(order_id), ''), 'nan'), 'None') AS order_id, coalesce(quantity, 0) AS quantity,
+           coalesce(original_unit_price, 0) AS original, coalesce(final_unit_price, 0) AS final, coalesce(direct_discount_per_unit, 0) AS direct_discount_per_unit,
+           coalesce(quantity_discount_per_unit, 0) AS quantity_discount_per_unit, coalesce(bundle_discount_per_unit, 0) AS bundle_discount_per_unit,
+           coalesce(coupon_discount_per_unit, 0) AS coupon_discount_per_unit, CASE type WHEN 1 THEN '1P' WHEN 2 THEN '3P' ELSE 'Unknown' END AS seller_type FROM order_lines
+), priced AS (
+    SELECT *, direct_discount_per_unit + quantity_discount_per_unit + bundle_discount_per_unit + coupon_discount_per_unit AS discount FROM lines
+), promo AS (
+    SELECT *, CASE WHEN original > 0 THEN least(greatest(discount / original, 0), 1) END AS discount_rate,
+           CASE WHEN discount_rate <= 0 THEN 1 WHEN discount_rate <= 0.05 THEN 2 WHEN discount_rate <= 0.1 THEN 3 WHEN discount_rate <= 0.2 THEN 4
+                WHEN discount_rate <= 0.3 THEN 5 WHEN discount_rate <= 0.5 THEN 6 WHEN discount_rate <= 1 THEN 7 END AS bin_order FROM priced
+), labels AS (SELECT unnest(['0', '(0,5%]', '(5,10%]', '(10,20%]', '(20,30%]', '(30,50%]', '>50%']) AS discount_rate_bin, unnest(range(1, 8)) AS bin_order),
+used AS (
+    UNPIVOT (SELECT source_seq, seller_type, quantity, direct_discount_per_unit, quantity_discount_per_unit, bundle_discount_per_unit, coupon_discount_per_unit FROM promo)
+    ON direct_discount_per_unit, quantity_discount_per_unit, bundle_discount_per_unit, coupon_discount_per_unit INTO NAME discount_type VALUE discount
+)
+"""
+PROMO_LINES_SQL = _PROMO_SQL + """
+SELECT source_seq, order_id, quantity, original * quantity AS gross_merch_value, final * quantity AS net_merch_value, discount AS total_discount_per_unit,
+       discount * quantity AS total_discount_amount, original - final AS price_gap_per_unit, (original - final) * quantity AS price_gap_amount,
+       original - final - discount AS discount_reconcile_diff, discount_rate, seller_type, direct_discount_per_unit > 0 AS has_direct_discount_per_unit,
+       quantity_discount_per_unit > 0 AS has_quantity_discount_per_unit, bundle_discount_per_unit > 0 AS has_bundle_discount_per_unit,
+       coupon_discount_per_unit > 0 AS has_coupon_discount_per_unit, discount_rate_bin FROM promo LEFT JOIN labels USING (bin_order)
+"""
+RECONCILE_SUMMARY_SQL = _PROMO_SQL + """
+SELECT count(*) AS count, avg(d) AS mean, stddev_samp(d) AS std, min(d) AS min, quantile_cont(d, 0.25) AS p25, quantile_cont(d, 0.5) AS p50,
+       quantile_cont(d, 0.75) AS p75, max(d) AS max FROM (SELECT original - final - discount AS d FROM promo)
+"""
+_BINS_SQL = """
+SELECT discount_rate_bin, bin_order, count(order_id) AS order_lines, coalesce(sum(quantity), 0) AS total_units, avg(quantity) AS avg_units_per_line,
+       median(quantity) AS median_units_per_line, avg(discount_rate) AS avg_discount_rate FROM labels LEFT JOIN chosen USING (bin_order) GROUP BY ALL
+"""
+DISCOUNT_BIN_SUMMARY_SQL = _PROMO_SQL + ", chosen AS (FROM promo)" + _BINS_SQL
+PROMOTED_BIN_SUMMARY_SQL = _PROMO_SQL + ", chosen AS (FROM promo WHERE discount > 0)" + _BINS_SQL
+DISCOUNT_FREQUENCY_SQL = _PROMO_SQL + """
+SELECT discount_type, count(*) FILTER (discount > 0) AS used_order_lines, count(*) FILTER (discount > 0) / count(*) AS used_ratio FROM used GROUP BY discount_type
+"""
+DISCOUNT_AMOUNT_SQL = _PROMO_SQL + """
+SELECT discount_type, sum(discount * quantity) AS total_discount_amount, coalesce(avg(discount * quantity) FILTER (discount > 0), 0) AS avg_discount_amount_per_used_line
+FROM used GROUP BY discount_type
+"""
+SELLER_SUMMARY_SQL = _PROMO_SQL + """
+SELECT seller_type, count(order_id) AS order_lines, sum(quantity) AS total_units, avg(quantity) AS avg_units_per_line, avg(original) AS avg_original_price,
+       avg(final) AS avg_final_price, avg(discount_rate) AS avg_discount_rate, median(discount_rate) AS median_discount_rate,
+       count(*) FILTER (discount > 0) / count(*) AS promo_line_ratio FROM promo GROUP BY seller_type
+"""
+SELLER_DISCOUNT_USAGE_SQL = _PROMO_SQL + """
+SELECT seller_type, discount_type, count(*) FILTER (discount > 0) AS used_order_lines, count(*) FILTER (discount > 0) / count(*) AS usage_ratio FROM used GROUP BY ALL
+"""
+SELLER_DISCOUNT_AMOUNT_SQL = _PROMO_SQL + """
+SELECT seller_type, discount_type, sum(discount * quantity) AS total_discount_amount FROM used GROUP BY ALL
+"""
+SELLER_DISCOUNT_PIVOTS_SQL = _PROMO_SQL + """
+SELECT discount_type, count(*) FILTER (discount > 0 AND seller_type = '1P') / nullif(count(*) FILTER (seller_type = '1P'), 0) AS usage_ratio_1p,
+       count(*) FILTER (discount > 0 AND seller_type = '3P') / nullif(count(*) FILTER (seller_type = '3P'), 0) AS usage_ratio_3p,
+       count(*) FILTER (discount > 0 AND seller_type = 'Unknown') / nullif(count(*) FILTER (seller_type = 'Unknown'), 0) AS usage_ratio_unknown,
+       sum(discount * quantity) FILTER (seller_type = '1P') AS amount_1p, sum(discount * quantity) FILTER (seller_type = '3P') AS amount_3p,
+       sum(discount * quantity) FILTER (seller_type = 'Unknown') AS amount_unknown FROM used GROUP BY discount_type
+"""
