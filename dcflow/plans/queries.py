@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from dcflow.operators import assignment, balancing, baskets, cleaning, evaluation, facts, fulfillment, lanes, model, packages, promotions, sourcing
 from dcflow.plans.pipeline import clean_tables, processed
 from dcflow.plans.study import Study
-from dcflow.sources.tables import read_raw
+from dcflow.sources.sinks import file_times, shared_folder
+from dcflow.sources.tables import RAW_TABLES, read_raw, table_path
 
 
 def _select(df: DataFrame, cols) -> DataFrame:
@@ -271,7 +272,15 @@ def promotion_order_timing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- delivery-time model ----------------------------------------------------
 
-_MODELS: dict[tuple[str, str, str], model.RidgeModel] = {}
+# Fitted models and studies of this process, by the data they were made from.
+_MODELS: dict[tuple, model.RidgeModel] = {}
+_STUDIES: dict[tuple, Study] = {}
+
+
+def _data_version(spark: SparkSession, data_dir: str) -> tuple:
+    """Changes whenever a file of a raw table does."""
+    times = tuple(tuple(sorted(file_times(spark, table_path(data_dir, table)))) for table in RAW_TABLES)
+    return spark.sparkContext.applicationId, shared_folder(spark), data_dir, times
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,8 +292,8 @@ def _sample(spark: SparkSession, data_dir: str, preset: model.Preset = model.ANA
 
 
 def fitted_model(spark: SparkSession, data_dir: str, preset: model.Preset = model.ANALYSIS) -> model.RidgeModel:
-    """Fit once per application and input folder; the fit is a pure function of the data."""
-    key = (spark.sparkContext.applicationId, data_dir, preset.name)
+    """Fit once per application and state of the input; the fit is a pure function of the data."""
+    key = (*_data_version(spark, data_dir), preset.name)
     if key not in _MODELS:
         _MODELS[key] = model.fit(_sample(spark, data_dir, preset), preset)
     return _MODELS[key]
@@ -347,7 +356,11 @@ def capacitated_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _study(spark: SparkSession, data_dir: str) -> Study:
-    return Study(spark, processed(spark, data_dir), fitted_model(spark, data_dir))
+    """The policy study of a folder. Queries of one application share the tables it has written."""
+    key = _data_version(spark, data_dir)
+    if key not in _STUDIES:
+        _STUDIES[key] = Study(spark, processed(spark, data_dir), fitted_model(spark, data_dir))
+    return _STUDIES[key]
 
 
 def sample_pool(spark: SparkSession, data_dir: str) -> DataFrame:
