@@ -11,7 +11,6 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dcflow.operators import assignment, balancing, baskets, cleaning, evaluation, facts, fulfillment, lanes, model, packages, promotions, sourcing
 from dcflow.plans.pipeline import clean_tables, processed
