@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -147,7 +146,7 @@ def whiten(vectors: DataFrame, components: int = 8) -> DataFrame:
     d, n = top
     usable = usable.where(F.size("embedding") == d)
 
-    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum((_matrix(b.column("embedding")).sum(axis=0) for b in batches), np.zeros(d, np.int64))
         yield pa.RecordBatch.from_pydict({"i": np.arange(d), "x": total})
 
