@@ -15,11 +15,13 @@ from __future__ import annotations
 
 import json
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dcflow.functions.stats import cumulative_before, global_rank, join_one_row, take_within_budget
+from dcflow.sources.sinks import materialize
 
 REMOTE_PENALTY = 1.0
 STOCKOUT_PENALTY = 1000.0
@@ -78,79 +80,82 @@ def min_cost_max_flow(classes: list[tuple[str, int]], caps: dict[int, int]) -> l
     ``classes`` holds (signature, lines) pairs, a signature being the JSON list
     of [dc, cost] options of its lines; ``caps`` limits lines per DC (absent
     means unlimited).
-    Successive shortest augmenting paths (Bellman-Ford on the residual graph).
+    All lines begin at a waiting place. The cheapest chain of moves from there
+    to a DC with room is found among the DCs alone, since the best class for a
+    move between two places is known, and carries as many lines as it can.
     Returns (sig, dc, lines, cost) allocations.
     """
-    sigs = [(sig, json.loads(sig), int(n)) for sig, n in classes]
-    dcs = sorted({int(dc) for _, opts, _ in sigs for dc, _ in opts})
-    total = sum(n for _, _, n in sigs)
-    src, sink = 0, len(sigs) + len(dcs) + 1
-    dc_node = {dc: len(sigs) + 1 + i for i, dc in enumerate(dcs)}
-    graph: list[list[int]] = [[] for _ in range(sink + 1)]
-    to, cap, cost = [], [], []
-
-    def add(u: int, v: int, c: int, w: float) -> int:
-        graph[u].append(len(to)); to.append(v); cap.append(c); cost.append(w)
-        graph[v].append(len(to)); to.append(u); cap.append(0); cost.append(-w)
-        return len(to) - 2
-
-    flow_edges = []
-    for i, (sig, opts, n) in enumerate(sigs):
-        add(src, i + 1, n, 0.0)
+    options = [json.loads(sig) for sig, _ in classes]
+    dcs = sorted({int(dc) for opts in options for dc, _ in opts})
+    column, wait = {dc: i for i, dc in enumerate(dcs)}, len(dcs)
+    cost = np.full((len(classes), wait + 1), np.inf)
+    for i, opts in enumerate(options):
         for dc, w in opts:
-            flow_edges.append((sig, int(dc), float(w), add(i + 1, dc_node[int(dc)], n, float(w))))
-    for dc in dcs:
-        limit = caps.get(dc)
-        add(dc_node[dc], sink, total if limit is None else max(int(limit), 0), 0.0)
-
-    inf = float("inf")
-    while True:
-        dist = [inf] * (sink + 1)
-        prev = [-1] * (sink + 1)
-        dist[src] = 0.0
-        for _ in range(sink + 1):
-            changed = False
-            for u in range(sink + 1):
-                if dist[u] == inf:
-                    continue
-                for e in graph[u]:
-                    if cap[e] > 0 and dist[u] + cost[e] < dist[to[e]] - 1e-12:
-                        dist[to[e]] = dist[u] + cost[e]
-                        prev[to[e]] = e
-                        changed = True
-            if not changed:
+            cost[i, column[int(dc)]] = min(cost[i, column[int(dc)]], float(w))
+    cost[:, wait] = 0.0
+    lines = np.zeros(cost.shape, np.int64)
+    lines[:, wait] = [n for _, n in classes]
+    total = int(lines.sum())
+    room = np.array([max(int(caps.get(dc, total)), 0) for dc in dcs], np.int64)
+    # Extra cost of the cheapest move between two places, and the class that makes it.
+    step, mover = np.full((wait + 1, wait + 1), np.inf), np.zeros((wait + 1, wait + 1), np.int64)
+
+    def reprice(place: int) -> None:
+        here = np.flatnonzero(lines[:, place])
+        step[place] = np.inf
+        if len(here):
+            extra = cost[here] - cost[here, place][:, None]
+            best = extra.argmin(axis=0)
+            mover[place], step[place] = here[best], extra[best, np.arange(wait + 1)]
+            step[place, [place, wait]] = np.inf
+
+    reprice(wait)
+    while room.any():
+        dist, prev = step[wait].copy(), np.full(wait + 1, wait)
+        for _ in range(wait):
+            through = dist[:, None] + step
+            via = through.argmin(axis=0)
+            shorter = through[via, np.arange(wait + 1)] < dist - 1e-12
+            if not shorter.any():
                 break
-        if dist[sink] == inf:
+            dist[shorter], prev[shorter] = through[via, np.arange(wait + 1)][shorter], via[shorter]
+        end = int(np.where(room > 0, dist[:wait], np.inf).argmin())
+        if room[end] <= 0 or dist[end] == np.inf:
             break
-        push, v = total, sink
-        while v != src:
-            e = prev[v]
-            push = min(push, cap[e])
-            v = to[e ^ 1]
-        v = sink
-        while v != src:
-            e = prev[v]
-            cap[e] -= push
-            cap[e ^ 1] += push
-            v = to[e ^ 1]
-    return [(sig, dc, cap[e ^ 1], w) for sig, dc, w, e in flow_edges if cap[e ^ 1] > 0]
-
-
-ALLOCATION_SCHEMA = "_region long, order_date date, _sig string, candidate_dc long, _start long, _end long, assignment_cost double"
+        moves, at = [], end
+        while at != wait:
+            moves.append((mover[prev[at], at], prev[at], at))
+            at = prev[at]
+        push = min(room[end], *(lines[c, a] for c, a, _ in moves))
+        room[end] -= push
+        changed = set()
+        for c, a, b in moves:
+            changed |= {b} if lines[c, b] == 0 else set()
+            lines[c, a] -= push
+            lines[c, b] += push
+            changed |= {a} if lines[c, a] == 0 else set()
+        for place in changed:
+            reprice(place)
+    return [(classes[i][0], dcs[j], int(lines[i, j]), float(cost[i, j])) for i, j in np.argwhere(lines[:, :wait] > 0)]
+
+
+ALLOCATION_SCHEMA = "_region long, order_date date, _sig string, _parts array<struct<dc: long, cost: double, start: long, end: long>>, _split boolean"
 
 
 def _allocate(classes: pd.DataFrame, caps: pd.DataFrame) -> pd.DataFrame:
+    """Per class the DCs that take its lines, with the positions each of them takes."""
+    columns = ["_region", "order_date", "_sig", "_parts", "_split"]
     if classes.empty:
-        return pd.DataFrame(columns=[c.split()[0] for c in ALLOCATION_SCHEMA.split(", ")])
+        return pd.DataFrame(columns=columns)
     limits = {int(dc): int(c) for dc, c in zip(caps["candidate_dc"], caps["cap"])} if not caps.empty else {}
-    alloc = min_cost_max_flow(list(zip(classes["_sig"], classes["n"])), limits)
-    region, day = classes["_region"].iloc[0], classes["order_date"].iloc[0]
-    rows, start = [], {}
-    for sig, dc, n, w in sorted(alloc, key=lambda a: (a[0], a[1])):
-        s = start.get(sig, 0)
-        rows.append((region, day, sig, dc, s, s + n, w))
-        start[sig] = s + n
-    return pd.DataFrame(rows, columns=["_region", "order_date", "_sig", "candidate_dc", "_start", "_end", "assignment_cost"])
+    parts: dict[str, list[dict]] = {}
+    for sig, dc, n, w in min_cost_max_flow(list(zip(classes["_sig"], classes["n"])), limits):
+        own = parts.setdefault(sig, [])
+        start = own[-1]["end"] if own else 0
+        own.append({"dc": dc, "cost": w, "start": start, "end": start + n})
+    region, day, size = classes["_region"].iloc[0], classes["order_date"].iloc[0], dict(zip(classes["_sig"], classes["n"]))
+    rows = [(region, day, sig, own, own[0]["end"] < size[sig]) for sig, own in parts.items()]
+    return pd.DataFrame(rows, columns=columns)
 
 
 def capacitated_assignment(costs: DataFrame, capacity: DataFrame, regions: DataFrame) -> DataFrame:
@@ -161,56 +166,44 @@ def capacitated_assignment(costs: DataFrame, capacity: DataFrame, regions: DataF
     which makes (region, day) groups independent. Lines with a null day take
     their cheapest stocked DC. Lines that cannot be placed keep a null DC.
     """
-    stocked = _stocked(costs).join(
-        F.broadcast(regions.select(F.col("dc_id").alias("candidate_dc"), F.col("region_id").alias("_region"))),
-        "candidate_dc",
-        "left",
-    )
-    undated = stocked.where(F.col("order_date").isNull())
-    dated = stocked.where(F.col("order_date").isNotNull())
-
-    per_line = dated.groupBy("order_line_id", "order_date").agg(
+    region_of = F.broadcast(regions.select(F.col("dc_id").alias("candidate_dc"), F.col("region_id").alias("_region")))
+    stocked = _stocked(costs).join(region_of, "candidate_dc", "left")
+    # Written once: the classes and the lines dealt out to them are read from it.
+    per_line = materialize(stocked.groupBy("order_line_id", "order_date").agg(
         F.min("_region").alias("_region"),
         F.to_json(F.array_sort(F.collect_list(F.array(F.col("candidate_dc").cast("double"), F.col("assignment_cost"))))).alias("_sig"),
-    )
-    classes = per_line.groupBy("_region", "order_date", "_sig").agg(F.count(F.lit(1)).alias("n"))
+        F.min(F.struct("assignment_cost", "candidate_dc")).alias("_cheapest"),
+    ))
+    dated = per_line.where(F.col("order_date").isNotNull())
+    classes = dated.groupBy("_region", "order_date", "_sig").agg(F.count(F.lit(1)).alias("n"))
     caps = (
         capacity.select("candidate_dc", "order_date", F.floor("capacity").cast("long").alias("cap"))
         .dropDuplicates(["candidate_dc", "order_date"])
-        .join(F.broadcast(regions.select(F.col("dc_id").alias("candidate_dc"), F.col("region_id").alias("_region"))), "candidate_dc")
+        .join(region_of, "candidate_dc", "left")
     )
-    alloc = (
-        classes.groupBy("_region", "order_date")
-        .cogroup(caps.groupBy("_region", "order_date"))
+    # The classes are few bytes but much work: a fixed number of partitions keeps them from being put into one task.
+    tasks = int(costs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    alloc = materialize(
+        classes.repartition(tasks, "_region", "order_date").groupBy("_region", "order_date")
+        .cogroup(caps.repartition(tasks, "_region", "order_date").groupBy("_region", "order_date"))
         .applyInPandas(_allocate, ALLOCATION_SCHEMA)
     )
-    # Position of each line inside its class, by hash so a huge class spreads over tasks.
-    numbered = cumulative_before(
-        per_line.withColumn("_h", F.xxhash64("order_line_id").cast("double")).withColumn("_one", F.lit(1)),
-        ["_region", "order_date", "_sig"],
-        "_h",
-        "_one",
-        tie_cols=("order_line_id",),
-    )
-    a = alloc.alias("a")
-    n = numbered.alias("n")
-    cond = (
-        (F.col("n._sig") == F.col("a._sig"))
-        & (F.col("n.order_date") == F.col("a.order_date"))
-        & (F.col("n._region").eqNullSafe(F.col("a._region")))
-        & (F.col("n._before") >= F.col("a._start"))
-        & (F.col("n._before") < F.col("a._end"))
-    )
-    placed = n.join(a, cond, "left").select(
-        F.col("n.order_line_id").alias("order_line_id"),
-        F.col("n.order_date").alias("order_date"),
-        F.col("a.candidate_dc").alias("candidate_dc"),
-        F.col("a.assignment_cost").alias("assignment_cost"),
+    name = F.concat_ws("|", "_region", "order_date", "_sig").alias("_class")
+    placed = dated.select("order_line_id", "order_date", name).join(alloc.select(name, "_parts", "_split"), "_class", "left")
+    # Only lines of classes that several DCs share, or that find no room for all, need a position in their class.
+    split = placed.where("_split").withColumn("_h", F.xxhash64("order_line_id").cast("double")).withColumn("_one", F.lit(1))
+    split = cumulative_before(split, ["_class"], "_h", "_one", tie_cols=("order_line_id",), few_groups=True)
+    own = F.get(F.filter("_parts", lambda p: (p["start"] <= F.col("_before")) & (F.col("_before") < p["end"])), 0)
+
+    def chosen(df: DataFrame, part: Column) -> DataFrame:
+        return df.select("order_line_id", "order_date", part["dc"].alias("candidate_dc"), part["cost"].alias("assignment_cost"))
+
+    undated = per_line.where(F.col("order_date").isNull())
+    return (
+        chosen(placed.where("_split is null or not _split"), F.get("_parts", 0))
+        .unionByName(chosen(split, own))
+        .unionByName(undated.select("order_line_id", "order_date", "_cheapest.candidate_dc", "_cheapest.assignment_cost"))
     )
-    cheapest = undated.groupBy("order_line_id").agg(
-        F.min_by(F.struct("candidate_dc", "assignment_cost"), F.struct("assignment_cost", "candidate_dc")).alias("_b")
-    ).select("order_line_id", F.lit(None).cast("date").alias("order_date"), "_b.candidate_dc", "_b.assignment_cost")
-    return placed.unionByName(cheapest)
 
 
 # ---- policy study: pool, status, decision set --------------------------------
