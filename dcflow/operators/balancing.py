@@ -7,14 +7,15 @@ lines stay on executors. Each move goes from a DC above its cap to a DC with
 whole-line room, so overload never grows; the moves a source or target can use
 are taken cheapest first with the skew-safe ``take_first``; and stage A spends
 its hour budget on the cheapest moves first. Each round's assignment is
-checkpointed to the shared folder, so a lost executor costs one round at most.
+written to the shared folder with the candidates of its lines, so a lost executor
+costs one round at most and no round joins the candidates again.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dcflow.functions.stats import join_one_row, take_first, take_within_budget
@@ -55,32 +56,40 @@ def _caps(caps: DataFrame) -> dict[int, float]:
     return {int(r["candidate_dc"]): float(r["proxy_cap"]) for r in caps.select("candidate_dc", "proxy_cap").collect()}
 
 
-def _limits(spark, values: dict[int, float], name: str) -> DataFrame:
-    return F.broadcast(spark.createDataFrame([(k, float(v)) for k, v in values.items()] or [(-1, 0.0)], f"_dc long, {name} double"))
+def _with_options(assignment: DataFrame, decision: DataFrame) -> DataFrame:
+    """Assigned lines with all their candidates beside them, so that no round has to look these up again."""
+    options = decision.groupBy("order_line_id").agg(F.collect_list(F.struct(*ASSIGNMENT_COLUMNS[1:])).alias("_options"))
+    return materialize(assignment.select(*ASSIGNMENT_COLUMNS).join(options, "order_line_id", "left"))
 
 
-def _moves(assignment: DataFrame, decision: DataFrame, sources: DataFrame, targets: DataFrame) -> DataFrame:
-    """Each line's cheapest move from a source DC to a target DC (lowest DC on ties)."""
-    at_source = assignment.join(sources, assignment["candidate_dc"] == sources["_dc"]).select(
-        "order_line_id",
-        F.col("candidate_dc").alias("_from"),
-        F.col("predicted_hours_to_delivery").alias("_from_hours"),
-        "_out",
-    )
-    options = decision.join(targets, decision["candidate_dc"] == targets["_dc"]).select(
-        "order_line_id", *ASSIGNMENT_COLUMNS[1:], "_in"
-    )
-    pairs = at_source.join(options, "order_line_id").where(F.col("candidate_dc") != F.col("_from"))
-    pairs = pairs.withColumn("_extra", F.col("predicted_hours_to_delivery") - F.col("_from_hours"))
-    best = pairs.groupBy("order_line_id").agg(
-        F.min_by(F.struct("_from", "_out", *ASSIGNMENT_COLUMNS[1:], "_in", "_extra"), F.struct("_extra", "candidate_dc")).alias("_m")
+def _moves(assignment: DataFrame, out: dict[int, float], room: dict[int, float]) -> DataFrame:
+    """Each line's cheapest move from a DC of ``out`` to one with ``room``.
+
+    Among equally cheap targets a line draws one by its id, in proportion to
+    their room, so that all of them fill up in the same round.
+    """
+    limits = assignment.sparkSession.createDataFrame(
+        [({k: float(v) for k, v in out.items()}, {k: float(v) for k, v in room.items()})], "_outs map<long,double>, _ins map<long,double>"
     )
-    return best.select("order_line_id", "_m.*")
+    df = assignment.crossJoin(F.broadcast(limits)).withColumn("_out", F.try_element_at("_outs", F.col("candidate_dc"))).where("_out is not null")
+
+    def move(option: Column) -> Column:
+        free = F.try_element_at("_ins", option["candidate_dc"])
+        draw = (F.pmod(F.xxhash64("order_line_id", option["candidate_dc"]), F.lit(1 << 30)) + 1) / F.lit(float((1 << 30) + 1))
+        return F.struct(
+            (option["predicted_hours_to_delivery"] - F.col("predicted_hours_to_delivery")).alias("_extra"),
+            (-F.log(draw) / free).alias("_turn"), *[option[c].alias(c) for c in ASSIGNMENT_COLUMNS[1:]], free.alias("_in"),
+        )
+
+    usable = F.filter("_options", lambda o: (o["candidate_dc"] != F.col("candidate_dc")) & F.try_element_at("_ins", o["candidate_dc"]).isNotNull())
+    best = df.select("order_line_id", F.col("candidate_dc").alias("_from"), "_out", F.array_min(F.transform(usable, move)).alias("_m"))
+    return best.where("_m is not null").select("order_line_id", "_from", "_out", "_m.*").drop("_turn")
 
 
 def _apply(assignment: DataFrame, moves: DataFrame) -> DataFrame:
-    kept = assignment.join(moves.select("order_line_id"), "order_line_id", "left_anti")
-    return kept.select(*ASSIGNMENT_COLUMNS).unionByName(moves.select(*ASSIGNMENT_COLUMNS))
+    moved = moves.select("order_line_id", F.struct(*ASSIGNMENT_COLUMNS[1:]).alias("_to"))
+    now = [F.when(F.col("_to").isNotNull(), F.col("_to")[c]).otherwise(F.col(c)).alias(c) for c in ASSIGNMENT_COLUMNS[1:]]
+    return assignment.join(moved, "order_line_id", "left").select("order_line_id", *now, "_options")
 
 
 def overload_lower_bound(decision: DataFrame, caps: DataFrame) -> DataFrame:
@@ -103,9 +112,8 @@ def overload_relief(
     tolerance: float = WORKLOAD_TOLERANCE_HOURS,
 ) -> DataFrame:
     """Stage A: cut total load above the caps, total hours within T + tolerance."""
-    spark = decision.sparkSession
     cap = _caps(caps)
-    assignment = materialize(service.select(*ASSIGNMENT_COLUMNS))
+    assignment = _with_options(service, decision)
     budget = float(tolerance)
     while True:
         loads = _loads(assignment, cap)
@@ -113,7 +121,7 @@ def overload_relief(
         room = {dc: math.floor(c - loads.get(dc, 0)) for dc, c in cap.items() if math.floor(c - loads.get(dc, 0)) >= 1}
         if not out or not room or budget <= 0:
             break
-        moves = _moves(assignment, decision, _limits(spark, out, "_out"), _limits(spark, room, "_in"))
+        moves = _moves(assignment, out, room)
         moves = take_first(moves, ["_from"], "_extra", F.col("_out"), "order_line_id")
         moves = take_first(moves, ["candidate_dc"], "_extra", F.col("_in"), "order_line_id")
         moves = materialize(take_within_budget(moves, "_extra", budget, "order_line_id"))
@@ -126,7 +134,7 @@ def overload_relief(
     totals = assignment.agg(F.sum("predicted_hours_to_delivery").alias("total_hours")).withColumn(
         "total_overload", F.lit(overload_of(loads, cap))
     )
-    out = join_one_row(join_one_row(assignment, totals), overload_lower_bound(decision, caps))
+    out = join_one_row(join_one_row(assignment.drop("_options"), totals), overload_lower_bound(decision, caps))
     return out.select(*ASSIGNMENT_COLUMNS, "total_overload", "total_hours", "overload_lower_bound")
 
 
@@ -136,17 +144,14 @@ def workload_policy(decision: DataFrame, caps: DataFrame, relief: DataFrame) ->
     A move never enters a DC at or above its cap, so overload cannot grow,
     and only hour-saving moves are made, so total hours only fall.
     """
-    spark = decision.sparkSession
     cap = _caps(caps)
-    assignment = materialize(relief.select(*ASSIGNMENT_COLUMNS))
+    assignment = _with_options(relief, decision)
     while True:
         loads = _loads(assignment, cap)
         room = {dc: math.floor(c - loads.get(dc, 0)) for dc, c in cap.items() if math.floor(c - loads.get(dc, 0)) >= 1}
         if not room:
             break
-        every = {dc: 0.0 for dc in loads}
-        moves = _moves(assignment, decision, _limits(spark, every, "_out"), _limits(spark, room, "_in"))
-        moves = moves.where(F.col("_extra") < 0)
+        moves = _moves(assignment, loads, room).where(F.col("_extra") < 0)
         moves = materialize(take_first(moves, ["candidate_dc"], "_extra", F.col("_in"), "order_line_id"))
         if moves.isEmpty():
             break
@@ -155,4 +160,4 @@ def workload_policy(decision: DataFrame, caps: DataFrame, relief: DataFrame) ->
     totals = assignment.agg(F.sum("predicted_hours_to_delivery").alias("total_hours")).withColumn(
         "total_overload", F.lit(overload_of(loads, cap))
     )
-    return join_one_row(assignment, totals).select(*ASSIGNMENT_COLUMNS, "total_overload", "total_hours")
+    return join_one_row(assignment.drop("_options"), totals).select(*ASSIGNMENT_COLUMNS, "total_overload", "total_hours")
