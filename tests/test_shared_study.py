@@ -19,3 +19,11 @@ def test_changed_data_is_fitted_again(spark, small_dir, tmp_path):
     half.to_parquet(f"{folder}/order_lines.parquet", coerce_timestamps="us")
     after = queries.fitted_model(spark, folder)
     assert after.train_rows < before.train_rows
+
+
+def test_lines_are_joined_once(spark, small_dir):
+    """Model and policies read written lines, not the raw tables again."""
+    lines = queries.written_lines(spark, small_dir)
+    assert queries.written_lines(spark, small_dir) is lines
+    assert not any(small_dir in file for file in lines.order_line_with_inventory.inputFiles())
+    assert lines.order_line_with_inventory.count() == queries.order_line_with_inventory(spark, small_dir).count()
