@@ -6,6 +6,7 @@ the shared folder); the policies and every evaluation read from them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +18,17 @@ from dcflow.sources.sinks import materialize
 
 
 class Study:
-    def __init__(self, spark: SparkSession, prepared: Processed, fitted: model.RidgeModel, scored: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, prepared: Processed, fit: Callable[[], model.RidgeModel], scored: DataFrame | None = None):
         self.spark = spark
         self.p = prepared
-        self.fitted = fitted
+        self._fit = fit
         self._scored = scored
 
+    @cached_property
+    def fitted(self) -> model.RidgeModel:
+        """The delivery-time model, fitted when a table first needs its predictions."""
+        return self._fit()
+
     @cached_property
     def lines(self) -> DataFrame:
         return self.p.order_line_with_inventory

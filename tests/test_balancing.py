@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dcflow.operators import assignment, balancing
+from dcflow.plans import queries
 
 
 def test_equal_targets_fill_up_together(spark, monkeypatch):
@@ -27,3 +28,12 @@ def test_faster_dc_with_room(spark):
     found = balancing.workload_policy(decision, caps, decision.where("candidate_dc = 1")).collect()
     assert {r.order_line_id for r in found if r.candidate_dc == 2} == {"l5", "l6", "l7"}
     assert found[0].total_hours == 5 * 20 + 14 + 13 + 12 and found[0].total_overload == 0
+
+
+def test_line_pool_needs_no_model(spark, small_dir, monkeypatch):
+    def fit(*_):
+        raise AssertionError("the pool does not depend on predictions")
+
+    monkeypatch.setattr(queries, "_STUDIES", {})
+    monkeypatch.setattr(queries, "fitted_model", fit)
+    assert queries.sample_pool(spark, small_dir).count() > 0
