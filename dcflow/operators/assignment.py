@@ -264,11 +264,12 @@ def historical_status(lines: DataFrame, candidates: DataFrame) -> DataFrame:
     """Whether the DC that shipped each line was a candidate, stocked, blocked or missing."""
     match = F.col("candidate_dc") == F.col("dc_ori")
     stocked = F.col("inventory_available") == 1
+    # Sets of a line's few values are built before the shuffle, which distinct counts are not.
     per_line = candidates.groupBy("order_line_id").agg(
         F.max(F.coalesce(match, F.lit(False)).cast("long")).alias("_in"),
         F.max(F.coalesce(match & stocked, F.lit(False)).cast("long")).alias("_feasible"),
-        F.count_distinct(F.when(stocked, F.col("candidate_dc"))).alias("_count"),
-        F.count_distinct(F.when(stocked, F.col("candidate_remote_flag"))).alias("_values"),
+        F.size(F.collect_set(F.when(stocked, F.col("candidate_dc")))).alias("_count"),
+        F.size(F.collect_set(F.when(stocked, F.col("candidate_remote_flag")))).alias("_values"),
     )
     ids = lines.where(F.col("order_line_id").isNotNull()).select("order_line_id").distinct()
     df = ids.join(per_line, "order_line_id", "left")

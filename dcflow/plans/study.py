@@ -41,7 +41,7 @@ class Study:
     def scored(self) -> DataFrame:
         if self._scored is not None:
             return self._scored
-        df = model.score_candidates(self.p.assignment_candidates, self.sample, self.fitted)
+        df = model.score_lines(self.p.stocked_lines, self.sample, self.fitted)
         return materialize(df)
 
     @cached_property
