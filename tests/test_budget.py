@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from dcflow.functions.stats import equal_width_histogram, take_within_budget
+from dcflow.functions.stats import equal_width_histogram, take_within_budget, within_reach
 
 
 @pytest.mark.parametrize(
@@ -25,3 +26,11 @@ def test_takes_the_most_rows_that_fit(spark, values, budget):
 def test_histogram_of_nothing_has_no_rows(spark):
     empty = spark.createDataFrame([(None,)], "hours double")
     assert equal_width_histogram(empty, [], "hours", 40).count() == 0
+
+
+def test_rows_beyond_the_budget_are_dropped_first(spark):
+    rows = spark.range(1, 20001).select("id", (F.col("id") / 100).alias("hours"))
+    kept = {r.id for r in within_reach(rows, "hours", 50.0).collect()}
+    assert kept >= set(range(1, 100))  # the first 99 take 49.5 hours
+    assert len(kept) < 200
+    assert within_reach(rows, "hours", 1e9).count() == 20000
