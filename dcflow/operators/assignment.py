@@ -272,7 +272,25 @@ def historical_status(lines: DataFrame, candidates: DataFrame) -> DataFrame:
         F.size(F.collect_set(F.when(stocked, F.col("candidate_remote_flag")))).alias("_values"),
     )
     ids = lines.where(F.col("order_line_id").isNotNull()).select("order_line_id").distinct()
-    df = ids.join(per_line, "order_line_id", "left")
+    return _status_flags(ids.join(per_line, "order_line_id", "left"))
+
+
+def written_line_status(lines: DataFrame) -> DataFrame:
+    """``historical_status`` of lines that hold their region's DCs and, of these, the stocked ones; one line per id.
+
+    A line's candidates are counted in its own lists, so they are neither expanded nor shuffled.
+    """
+    local = F.array_contains("_stocked_dcs", F.col("dc_des")).cast("long")
+    return _status_flags(lines.where(F.col("order_line_id").isNotNull()).select(
+        "order_line_id",
+        F.array_contains("_region_dcs", F.col("dc_ori")).cast("long").alias("_in"),
+        F.array_contains("_stocked_dcs", F.col("dc_ori")).cast("long").alias("_feasible"),
+        F.greatest(F.size("_stocked_dcs"), F.lit(0)).alias("_count"),
+        (local + (F.size("_stocked_dcs") > local).cast("long")).alias("_values"),
+    ))
+
+
+def _status_flags(df: DataFrame) -> DataFrame:
     zero = F.lit(0).cast("long")
     inn = F.coalesce(F.col("_in"), zero)
     feas = F.coalesce(F.col("_feasible"), zero)

@@ -1,7 +1,9 @@
 """The warehouse-assignment study as one lazily built object.
 
-Scored candidates and the decision set are materialized once (written to
-the shared folder); the policies and every evaluation read from them.
+The decision set is materialized once (written to the shared folder); the
+policies and every evaluation read from it. Candidates are scored where they
+are read: that needs one pass over the lines and no join, and the decision set
+scores stocked ones only.
 """
 
 from __future__ import annotations
@@ -41,12 +43,11 @@ class Study:
     def scored(self) -> DataFrame:
         if self._scored is not None:
             return self._scored
-        df = model.score_lines(self.p.stocked_lines, self.sample, self.fitted)
-        return materialize(df)
+        return model.score_written_lines(self.p.stocked_lines, self.sample, self.fitted)
 
     @cached_property
     def status(self) -> DataFrame:
-        return materialize(assignment.historical_status(self.lines, self.p.assignment_candidates))
+        return materialize(assignment.written_line_status(self.p.stocked_lines))
 
     @cached_property
     def decision(self) -> DataFrame:

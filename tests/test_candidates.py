@@ -7,9 +7,10 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from dcflow.operators.assignment import historical_status
+from dcflow.operators.assignment import historical_status, written_line_status
 from dcflow.operators.facts import assignment_candidates
-from dcflow.operators.model import CANDIDATE_LINE_ATTRIBUTES, score_candidates, score_lines
+from dcflow.operators.model import CANDIDATE_LINE_ATTRIBUTES, score_candidates, score_lines, score_written_lines
+from dcflow.plans import queries
 
 DAY = datetime.date(2018, 3, 1)
 
@@ -58,3 +59,17 @@ def test_lines_are_scored_like_their_candidates(spark, lines):
     assert found.count() == 3 + 2 * 2 * 3 + 3 + 2
     plan = _plan(found)
     assert plan.index("Generate") < plan.index("Join")  # lines are joined first, then expanded
+
+
+def _same(found, expected) -> bool:
+    return found.count() == expected.count() > 0 and found.exceptAll(expected).isEmpty()
+
+
+def test_written_lines_are_described_and_scored_without_a_shuffle(spark, small_dir):
+    tables = queries.written_lines(spark, small_dir)
+    sample = queries.modeling_sample(spark, small_dir)
+    status = written_line_status(tables.stocked_lines)
+    scored = score_written_lines(tables.stocked_lines, sample, QuantityModel())
+    assert _same(status, queries.historical_status(spark, small_dir))
+    assert _same(scored, score_lines(queries.processed(spark, small_dir).stocked_lines, sample, QuantityModel()))
+    assert not any(step in _plan(df) for df in (status, scored) for step in ("Join", "Aggregate"))
