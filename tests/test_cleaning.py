@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from dcflow.functions.columns import clean_text
 from dcflow.operators import cleaning, facts
 
 
@@ -76,3 +77,13 @@ def test_delivery_summary_matches_brute_force(spark):
         assert got[oid]["first_ship_out_time"] == (min(ship) if ship else None)
         arr = [r[5] for r in mine if r[5] is not None]
         assert got[oid]["final_arrival_time"] == (max(arr) if arr else None)
+
+
+def test_outer_white_space_of_any_kind_is_trimmed(spark):
+    """The same characters as in Java's Unicode white space, found without a regular expression."""
+    texts = [f"{chr(i)}{chr(i)}a{chr(i)}b{chr(i)}" for i in range(1, 0x10000) if not 0xD800 <= i < 0xE000]
+    df = spark.createDataFrame([(t,) for t in [*texts, " \t\n", "\u3000nan ", "a\r\n", None]], "text string")
+    expected = F.regexp_replace("text", r"(?U)^\s+|\s+$", "")
+    both = df.select(clean_text("text").alias("found"), F.when(~expected.isin("", "nan", "None"), expected).alias("expected"))
+    assert both.where("not found <=> expected").isEmpty()
+    assert "regexp" not in both.select("found")._jdf.queryExecution().optimizedPlan().toString()
